@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edirecon.operators import landed
+from edirecon.operators import analytics, landed, retire, state
 from edirecon.operators import order_responses as orr
 from edirecon.operators import registry as reg
 from edirecon.operators import status_reports as srp
@@ -158,3 +158,129 @@ def report_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return srp.error_rows(_report_routes(Tables(spark, data_dir)))
+
+
+# ---- cross-job state and tables --------------------------------------------
+
+def _doc_events(t: Tables) -> DataFrame:
+    return state.doc_status_events(orr.doc_status_rows(_order_routes(t)),
+                                   srp.doc_status_rows(_report_routes(t)))
+
+
+def doc_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _doc_events(Tables(spark, data_dir))
+
+
+def doc_status_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state.doc_status_latest(_doc_events(Tables(spark, data_dir)))
+
+
+def document_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return state.document_timeline(_doc_events(Tables(spark, data_dir)))
+
+
+def _store_events(t: Tables) -> DataFrame:
+    return orr.store_request_events(_order_routes(t), t.store_requests)
+
+
+def store_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return state.store_request_state(t.store_requests, _store_events(t))
+
+
+def store_request_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return state.store_request_changes(t.store_requests, _store_events(t))
+
+
+def message_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return orr.log_rows(_order_routes(t)).unionByName(srp.log_rows(_report_routes(t)))
+
+
+def ingest_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    rows = orr.error_rows(_order_routes(t)).unionByName(srp.error_rows(_report_routes(t)))
+    return rows.select("procedure_name", "path", "modification_time", "file_name", "error_code",
+                       "error_number", "error_message")
+
+
+def files_to_retire(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return retire.files_to_retire(_order_routes(t), _report_routes(t))
+
+
+def outbound_files_to_retire(spark: SparkSession, data_dir: str) -> DataFrame:
+    return srp.acknowledged_outbound(_report_routes(Tables(spark, data_dir)))
+
+
+def handled_files_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return retire.ledger_rows(_order_routes(t), _report_routes(t), t.handled_files)
+
+
+# ---- reports -----------------------------------------------------------------
+
+def ingest_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return analytics.outcome_counts(_order_routes(t), _report_routes(t))
+
+
+def partner_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.partner_outcome_counts(_order_routes(Tables(spark, data_dir)))
+
+
+def repeat_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return analytics.repeat_failures(_order_routes(t), _report_routes(t))
+
+
+def unanswered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return analytics.unanswered_orders(t.registry, _order_routes(t))
+
+
+def conflicting_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.conflicting_responses(_order_routes(Tables(spark, data_dir)))
+
+
+def document_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    routes = _order_routes(t)
+    report_status = srp.doc_status_rows(_report_routes(t))
+    events = state.doc_status_events(orr.doc_status_rows(routes), report_status)
+    request_state = state.store_request_state(t.store_requests, orr.store_request_events(routes, t.store_requests))
+    return analytics.document_reconciliation(t.registry, routes, report_status,
+                                             state.doc_status_latest(events), request_state)
+
+
+def unknown_report_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.unknown_report_messages(srp.lookup_rows(_report_routes(Tables(spark, data_dir))))
+
+
+def foreign_addressed_responses(spark: SparkSession, data_dir: str, own_glns: tuple[str, ...] = ()) -> DataFrame:
+    return analytics.foreign_addressed_responses(orr.shred_rows(_order_files(Tables(spark, data_dir))), own_glns)
+
+
+def multi_message_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.multi_message_fragments(_order_files(Tables(spark, data_dir)))
+
+
+def late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.late_reports(srp.first_item_rows(_report_files(Tables(spark, data_dir))))
+
+
+def hourly_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.hourly_status_counts(srp.first_item_rows(_report_files(Tables(spark, data_dir))))
+
+
+def busiest_reported_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.busiest_reported_messages(srp.guid_check_rows(_report_files(Tables(spark, data_dir))))
+
+
+def approx_reported_messages_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_reported_messages_per_day(srp.guid_check_rows(_report_files(Tables(spark, data_dir))))
+
+
+def approx_answer_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_answer_delay_quantiles(_order_routes(Tables(spark, data_dir)))

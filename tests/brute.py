@@ -177,3 +177,123 @@ def canonical_guid(raw: str | None) -> str | None:
     s = raw[1:-1] if len(raw) >= 2 and raw.startswith("{") and raw.endswith("}") else raw
     s = s.lower()
     return s if GUID_RE.fullmatch(s) else None
+
+
+# ---- whole-job expectations ---------------------------------------------------
+
+ISO_DAY_RE = re.compile(r"([0-9]{4}-[0-9]{2}-[0-9]{2})(?:[T ].*)?", re.S)
+COMPACT_RE = re.compile(r"[0-9]{8}")
+
+
+def parse_day(text):
+    import datetime as dt
+    if text is None:
+        return None
+    m = ISO_DAY_RE.fullmatch(text)
+    try:
+        if m:
+            return dt.date.fromisoformat(m.group(1))
+        if COMPACT_RE.fullmatch(text):
+            return dt.date(int(text[:4]), int(text[4:6]), int(text[6:8]))
+    except ValueError:
+        return None
+    return None
+
+
+def folders(data_dir: str) -> dict:
+    return read_rows(f"{data_dir}/folder_settings.parquet")[0]
+
+
+def registry_by_document(data_dir: str) -> dict:
+    import datetime as dt
+    best = {}
+    for r in read_rows(f"{data_dir}/outbound_messages.parquet"):
+        if r["doc_date"] is None:
+            continue
+        day = r["doc_date"].astimezone(dt.timezone.utc).date()
+        key = (r["doc_name"].rstrip(" ").lower(), day)
+        rank = (r["doc_date"], r["message_id"])
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, r)
+    return {k: v[1] for k, v in best.items()}
+
+
+def registry_by_message(data_dir: str) -> dict:
+    def rank(r):
+        return tuple((v is not None, v) for v in (r["doc_date"], r["doc_id"], r["doc_type"], r["doc_name"],
+                                                  r["message_filename"]))
+    best = {}
+    for r in read_rows(f"{data_dir}/outbound_messages.parquet"):
+        if r["message_id"] not in best or rank(r) > rank(best[r["message_id"]]):
+            best[r["message_id"]] = r
+    return best
+
+
+def naive(ts):
+    import datetime as dt
+    return ts.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+def order_routes(data_dir: str) -> dict:
+    """Per inbox file version: the routed values of the order-response job."""
+    inbox = folders(data_dir)["inbox_dir"]
+    rows = read_rows(f"{data_dir}/response_files.parquet")
+    vers = versions(rows, lambda r: in_folder(r, inbox) and r["file_name"].upper().startswith("ORDRSP"))
+    docs = registry_by_document(data_dir)
+    out = {}
+    for (path, mt), r in vers.items():
+        f = order_file(r)
+        f["file_name"] = r["file_name"]
+        doc = None
+        if f["malformed"]:
+            code = "MALFORMED_XML"
+        elif not f["is_message"]:
+            code = "ROOT_MISMATCH"
+        else:
+            f["origin_day"] = parse_day(f["origin_date"])
+            f["date_state"] = ("absent" if f["origin_date"] is None
+                               else "ok" if f["origin_day"] is not None else "bad")
+            if f["date_state"] == "bad":
+                code = "BAD_DATE"
+            else:
+                if f["date_state"] == "ok" and f["origin_number"] is not None:
+                    doc = docs.get((f["origin_number"].rstrip(" ").lower(), f["origin_day"]))
+                code = None if doc is not None else "DOC_NOT_FOUND"
+        f["error_code"] = code
+        f["doc"] = doc
+        action = None
+        if code is None:
+            status = (f["msg_status"] or "").rstrip(" ").lower() if f["msg_status"] is not None else None
+            action = {"accepted": "accept", "rejected": "reject", "changed": "change"}.get(status, "none")
+        f["action"] = action
+        f["outcome"] = code or action
+        out[(path, naive(mt))] = f
+    return out
+
+
+def report_routes(data_dir: str) -> dict:
+    """Per report file version: first item, GUID check, lookup and outcome."""
+    reports_dir = folders(data_dir)["reports_dir"]
+    rows = read_rows(f"{data_dir}/report_files.parquet")
+    vers = versions(rows, lambda r: in_folder(r, reports_dir))
+    registry = registry_by_message(data_dir)
+    out = {}
+    for (path, mt), r in vers.items():
+        f = report_file(r)
+        f["file_name"] = r["file_name"]
+        first = min(f["items"]) if f["items"] else None
+        f["first"] = first
+        raw = first[2] if first else None
+        canon = canonical_guid(raw)
+        f["raw_id"], f["canonical_id"] = raw, canon
+        if f["malformed"]:
+            code = "MALFORMED_XML"
+        elif raw is not None and canon is None:
+            code = "BAD_GUID"
+        else:
+            code = None
+        doc = registry.get(canon) if code is None and canon is not None else None
+        f["error_code"], f["doc"] = code, doc
+        f["outcome"] = code or ("updated" if doc else "unknown_message" if canon else "no_items")
+        out[(path, naive(mt))] = f
+    return out

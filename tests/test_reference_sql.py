@@ -1,0 +1,22 @@
+"""Queries over the tables alone agree with their reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import duckdb_rows, spark_rows
+from edirecon import queries as Q
+from edirecon.operators import reference_sql
+
+
+@pytest.mark.parametrize("name", reference_sql.NAMES)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_query_matches_reference_sql(spark, name, folder):
+    import os
+    from conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    got = spark_rows(getattr(Q, name)(spark, data_dir))
+    expected = duckdb_rows(data_dir, reference_sql.statement(name))
+    assert len(got) == len(expected)
+    assert got == expected
