@@ -87,3 +87,13 @@ def parse_status_time(text: Column) -> Column:
         part(4).cast("int"), part(5).cast("int"), seconds, zone,
     )
     return F.when(matched, ts)
+
+
+def utc_text(ts: Column) -> Column:
+    """'yyyy-MM-ddTHH:mm:ss' of a timestamp in UTC, whatever the session time zone."""
+    micros = F.unix_micros(ts)
+    day = F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
+    seconds_of_day = F.floor(F.pmod(micros, F.lit(MICROS_PER_DAY)) / F.lit(1_000_000)).cast("int")
+    return F.format_string(
+        "%sT%02d:%02d:%02d", F.date_format(day, "yyyy-MM-dd"),
+        (seconds_of_day / 3600).cast("int"), ((seconds_of_day % 3600) / 60).cast("int"), seconds_of_day % 60)

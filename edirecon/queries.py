@@ -13,6 +13,8 @@ from edirecon.operators import analytics, landed, retire, state
 from edirecon.operators import order_responses as orr
 from edirecon.operators import registry as reg
 from edirecon.operators import status_reports as srp
+from edirecon.plans import jobs
+from edirecon.plans.warehouse import Warehouse
 from edirecon.sources.tables import Tables
 
 
@@ -284,3 +286,55 @@ def approx_reported_messages_per_day(spark: SparkSession, data_dir: str) -> Data
 
 def approx_answer_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.approx_answer_delay_quantiles(_order_routes(Tables(spark, data_dir)))
+
+
+# ---- whole jobs ---------------------------------------------------------------
+
+ORDER_OUTCOME_COLUMNS = ["path", "modification_time", "file_name", "outcome", "message_id", "doc_id",
+                         "doc_type", "new_state"]
+REPORT_OUTCOME_COLUMNS = ["path", "modification_time", "file_name", "outcome", "message_id", "doc_id",
+                          "doc_type", "status_text", "status_time"]
+
+
+def order_inputs(t: Tables) -> jobs.JobInputs:
+    return jobs.JobInputs(raw=t.response_files, folders=t.folders, registry=t.registry,
+                          ledger=t.handled_files, store_requests=t.store_requests)
+
+
+def report_inputs(t: Tables) -> jobs.JobInputs:
+    return jobs.JobInputs(raw=t.report_files, folders=t.folders, registry=t.registry, ledger=t.handled_files)
+
+
+def order_job(spark: SparkSession, warehouse: Warehouse | None = None) -> jobs.OrderResponseJob:
+    warehouse = warehouse or Warehouse.fresh(spark, "order-responses")
+    return jobs.OrderResponseJob(spark, warehouse, outbox_dir=warehouse.path("outbox"))
+
+
+def report_job(spark: SparkSession, warehouse: Warehouse | None = None) -> jobs.StatusReportJob:
+    return jobs.StatusReportJob(spark, warehouse or Warehouse.fresh(spark, "status-reports"))
+
+
+def import_order_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the order-response job over all pending inbox files; its outcome rows."""
+    t = Tables(spark, data_dir)
+    return order_job(spark).run(order_inputs(t)).outcomes.select(*ORDER_OUTCOME_COLUMNS)
+
+
+def import_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the status-report job over all pending report files; its outcome rows."""
+    t = Tables(spark, data_dir)
+    return report_job(spark).run(report_inputs(t)).outcomes.select(*REPORT_OUTCOME_COLUMNS)
+
+
+def import_order_responses_incremental(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Run the order-response job on files landed since the last recorded run (and retries)."""
+    t = Tables(spark, data_dir)
+    since = since or jobs.default_since(t.handled_files, jobs.C.ORDER_RESPONSES)
+    return order_job(spark).run(order_inputs(t), since=since).outcomes.select(*ORDER_OUTCOME_COLUMNS)
+
+
+def import_status_reports_incremental(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
+    """Run the status-report job on files landed since the last recorded run (and retries)."""
+    t = Tables(spark, data_dir)
+    since = since or jobs.default_since(t.handled_files, jobs.C.STATUS_REPORTS)
+    return report_job(spark).run(report_inputs(t), since=since).outcomes.select(*REPORT_OUTCOME_COLUMNS)
