@@ -29,7 +29,7 @@ from edirecon import config as C
 from edirecon.config import Folders, JobOptions
 from edirecon.operators import order_responses as orr
 from edirecon.operators import status_reports as srp
-from edirecon.operators.landed import VERSION_KEY, pending
+from edirecon.operators.landed import VERSION_KEY, pending, select_inbox_files, select_report_files
 from edirecon.operators.retire import ACKNOWLEDGED_OUTBOUND, HANDLED_INPUT
 from edirecon.plans import export
 from edirecon.plans.warehouse import Warehouse, new_run_id
@@ -81,6 +81,10 @@ class ImportJob:
 
     # ---- to be provided by the jobs --------------------------------------
 
+    def select_raw(self, raw: DataFrame, folders: Folders) -> DataFrame:
+        """Raw rows of the files this job takes."""
+        raise NotImplementedError
+
     def files(self, inputs: JobInputs) -> DataFrame:
         raise NotImplementedError
 
@@ -151,6 +155,9 @@ class OrderResponseJob(ImportJob):
 
     job = C.ORDER_RESPONSES
 
+    def select_raw(self, raw: DataFrame, folders: Folders) -> DataFrame:
+        return select_inbox_files(raw, folders)
+
     def files(self, inputs: JobInputs) -> DataFrame:
         return orr.order_response_files(inputs.raw, inputs.folders)
 
@@ -185,6 +192,9 @@ class StatusReportJob(ImportJob):
 
     job = C.STATUS_REPORTS
 
+    def select_raw(self, raw: DataFrame, folders: Folders) -> DataFrame:
+        return select_report_files(raw, folders)
+
     def files(self, inputs: JobInputs) -> DataFrame:
         return srp.report_files(inputs.raw, inputs.folders)
 

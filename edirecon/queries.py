@@ -15,7 +15,8 @@ from edirecon.operators import registry as reg
 from edirecon.operators import status_reports as srp
 from edirecon.plans import jobs
 from edirecon.plans.warehouse import Warehouse
-from edirecon.sources.tables import Tables
+from edirecon.sources.tables import Tables, table_path
+from edirecon.streaming import jobs as streams
 
 
 def _order_files(t: Tables) -> DataFrame:
@@ -338,3 +339,65 @@ def import_status_reports_incremental(spark: SparkSession, data_dir: str, since=
     t = Tables(spark, data_dir)
     since = since or jobs.default_since(t.handled_files, jobs.C.STATUS_REPORTS)
     return report_job(spark).run(report_inputs(t), since=since).outcomes.select(*REPORT_OUTCOME_COLUMNS)
+
+
+# ---- streams ------------------------------------------------------------------
+
+def _run_streams(spark: SparkSession, t: Tables, warehouse: Warehouse, which: tuple[str, ...]) -> None:
+    """Run the named job streams over the raw tables until they are drained."""
+    started = []
+    if "order_responses" in which:
+        stream = streams.JobStream(order_job(spark, warehouse), order_inputs(t), "order_responses")
+        started.append(stream.start(streams.raw_stream(spark, table_path(t.base_dir, "response_files")),
+                                    warehouse.path("_checkpoints/order_responses")))
+    if "status_reports" in which:
+        stream = streams.JobStream(report_job(spark, warehouse), report_inputs(t), "status_reports")
+        started.append(stream.start(streams.raw_stream(spark, table_path(t.base_dir, "report_files")),
+                                    warehouse.path("_checkpoints/status_reports")))
+    for query in started:
+        streams.run_to_end(query)
+
+
+def _streamed(spark: SparkSession, data_dir: str, which: tuple[str, ...]) -> tuple[Tables, Warehouse]:
+    t = Tables(spark, data_dir)
+    warehouse = Warehouse.fresh(spark, "streams")
+    _run_streams(spark, t, warehouse, which)
+    return t, warehouse
+
+
+def order_responses_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order-response job as a drained stream; its outcome rows."""
+    _, wh = _streamed(spark, data_dir, ("order_responses",))
+    return wh.committed("outcomes").where("job = 'order_responses'").select(*ORDER_OUTCOME_COLUMNS)
+
+
+def status_reports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status-report job as a drained stream; its outcome rows."""
+    _, wh = _streamed(spark, data_dir, ("status_reports",))
+    return wh.committed("outcomes").where("job = 'status_reports'").select(*REPORT_OUTCOME_COLUMNS)
+
+
+def doc_status_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current document status after both streams drained."""
+    _, wh = _streamed(spark, data_dir, ("order_responses", "status_reports"))
+    return state.doc_status_latest(wh.committed("doc_status_events"))
+
+
+def store_request_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current store-request state after the order-response stream drained."""
+    t, wh = _streamed(spark, data_dir, ("order_responses",))
+    return state.store_request_state(t.store_requests, wh.committed("store_request_events"))
+
+
+def message_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message-log sink after both streams drained."""
+    _, wh = _streamed(spark, data_dir, ("order_responses", "status_reports"))
+    return wh.committed("message_log").select("path", "modification_time", "source", "file_name", "log_text",
+                                              "message_id", "doc_id", "log_xml")
+
+
+def ingest_errors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error sink after both streams drained."""
+    _, wh = _streamed(spark, data_dir, ("order_responses", "status_reports"))
+    return wh.committed("ingest_errors").select("procedure_name", "path", "modification_time", "file_name",
+                                                "error_code", "error_number", "error_message")
