@@ -17,7 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edirecon.config import Texts
 from edirecon.functions.values import utc_text
+from edirecon.operators.order_responses import status_report_rows
+from edirecon.operators.status_reports import classify_report_files, first_item_rows
 
 
 def with_report_file(rows: DataFrame) -> DataFrame:
@@ -48,7 +51,6 @@ def write_report_files(rows: DataFrame, folder: str) -> None:
     docs = report_documents(rows)
     (docs.repartition("report_file").write.mode("append")
      .option("rootTag", "statusReport").option("rowTag", "reportItem")
-     .option("nullValue", "")
      .partitionBy("report_file").format("xml").save(folder))
 
 
@@ -64,3 +66,28 @@ def read_report_files(spark, folder: str) -> DataFrame:
     return files.select(name.alias("file_name"), F.col("path"),
                         F.col("modificationTime").alias("modification_time"),
                         F.col("length"), F.col("content"))
+
+
+def export_reports(spark, order_routes: DataFrame, folder: str, texts: Texts = Texts()) -> DataFrame:
+    """Write the status reports the order responses demand; return their rows.
+
+    The rows (those of ``status_report_rows`` plus ``report_file``, the name of
+    the file written below ``folder``) are staged first, so the routing is
+    computed once for both the rows and the files.
+    """
+    rows = with_report_file(status_report_rows(order_routes, texts))
+    staged = folder + "/_rows"
+    rows.write.parquet(staged)
+    rows = spark.read.parquet(staged)
+    write_report_files(rows, folder + "/files")
+    return rows
+
+
+def round_trip(spark, exported: DataFrame, folder: str) -> DataFrame:
+    """Read the written report files back with the report shredder and pair them with their rows."""
+    read = first_item_rows(classify_report_files(read_report_files(spark, folder + "/files"))).select(
+        F.col("file_name").alias("report_file"),
+        F.col("message_id").alias("read_message_id"),
+        F.col("description").alias("read_description"))
+    return exported.join(read, "report_file", "left").select(
+        "path", "modification_time", "source_file", "message_id", "read_message_id", "read_description")

@@ -8,14 +8,16 @@ functions only wire tables into the operators; all logic lives in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edirecon.operators import analytics, landed, retire, state
 from edirecon.operators import order_responses as orr
 from edirecon.operators import registry as reg
 from edirecon.operators import status_reports as srp
-from edirecon.plans import jobs
+from edirecon.plans import export, jobs
 from edirecon.plans.warehouse import Warehouse
 from edirecon.sources.tables import Tables, table_path
+from edirecon.streaming import aggregates
 from edirecon.streaming import jobs as streams
 
 
@@ -401,3 +403,42 @@ def ingest_errors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     _, wh = _streamed(spark, data_dir, ("order_responses", "status_reports"))
     return wh.committed("ingest_errors").select("procedure_name", "path", "modification_time", "file_name",
                                                 "error_code", "error_number", "error_message")
+
+
+def hourly_status_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly status counts kept by a streaming aggregation, read after the stream drained."""
+    t = Tables(spark, data_dir)
+    warehouse = Warehouse.fresh(spark, "hourly-counts")
+    table = warehouse.path("hourly_status_counts")
+    query = aggregates.start_hourly_counts(streams.raw_stream(spark, table_path(data_dir, "report_files")),
+                                           t.folders, table, warehouse.path("_checkpoints/hourly"))
+    streams.run_to_end(query)
+    return aggregates.current_hourly_counts(spark, table)
+
+
+# ---- outgoing status reports --------------------------------------------------
+
+def _export(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    t = Tables(spark, data_dir)
+    folder = Warehouse.fresh(spark, "outbox").root
+    return export.export_reports(spark, _order_routes(t), folder), folder
+
+
+def export_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one statusReport file per acknowledged response to an outbox; the report rows."""
+    rows, _ = _export(spark, data_dir)
+    return rows.select("path", "modification_time", "message_id", "doc_id", "source_file", "result",
+                       "description", "error_text")
+
+
+def export_then_import_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported report files read back by the report shredder, beside what was exported."""
+    rows, folder = _export(spark, data_dir)
+    return export.round_trip(spark, rows, folder)
+
+
+def status_report_file_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes of every exported status-report file, by the response it answers."""
+    rows, folder = _export(spark, data_dir)
+    files = export.read_report_files(spark, folder + "/files").select(F.col("file_name").alias("report_file"), "content")
+    return rows.select("path", "modification_time", "report_file").join(files, "report_file", "left")
