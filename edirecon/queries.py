@@ -14,7 +14,7 @@ from edirecon.operators import analytics, landed, retire, state
 from edirecon.operators import order_responses as orr
 from edirecon.operators import registry as reg
 from edirecon.operators import status_reports as srp
-from edirecon.plans import export, jobs
+from edirecon.plans import export, incremental, jobs
 from edirecon.plans.warehouse import Warehouse
 from edirecon.sources.tables import Tables, table_path
 from edirecon.streaming import aggregates
@@ -442,3 +442,8 @@ def status_report_file_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, folder = _export(spark, data_dir)
     files = export.read_report_files(spark, folder + "/files").select(F.col("file_name").alias("report_file"), "content")
     return rows.select("path", "modification_time", "report_file").join(files, "report_file", "left")
+
+
+def incremental_runs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report of daily order-response runs from an empty ledger: handled and failed per day."""
+    return incremental.runs_by_day(_order_routes(Tables(spark, data_dir)))

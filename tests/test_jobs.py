@@ -117,3 +117,29 @@ def test_replayed_epoch_is_skipped(spark, data_dir, scratch_dir):
     before = wh.committed("outcomes").count()
     stream.process_batch(t.response_files, 0)
     assert wh.committed("outcomes").count() == before
+
+
+def test_runs_by_day_equals_successive_runs(spark, data_dir, scratch_dir):
+    import datetime as dt
+
+    t = Tables(spark, data_dir)
+    inputs = Q.order_inputs(t)
+    report = {r.day: (r.handled, r.failed) for r in Q.incremental_runs_by_day(spark, data_dir).collect()}
+    days = sorted(report)
+    wh = Warehouse(spark, scratch_dir)
+    job = OrderResponseJob(spark, wh)
+    empty = spark.createDataFrame([], t.handled_files.schema)
+    # three real runs at the ends of three of the reported days
+    previous_day = None
+    for day in (days[len(days) // 4], days[len(days) // 2], days[-1]):
+        end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+        raw = t.response_files.where(F.col("modification_time") < F.lit(end))
+        outcomes = job.run(Q.jobs.JobInputs(raw, t.folders, t.registry, empty, t.store_requests)).outcomes
+        errors = {"MALFORMED_XML", "ROOT_MISMATCH", "BAD_DATE", "DOC_NOT_FOUND"}
+        rows = outcomes.collect()
+        handled = sum(1 for r in rows if r.outcome not in errors)
+        failed = sum(1 for r in rows if r.outcome in errors)
+        window = [d for d in days if (previous_day is None or d > previous_day) and d <= day]
+        assert handled == sum(report[d][0] for d in window)
+        assert failed == report[day][1]
+        previous_day = day
