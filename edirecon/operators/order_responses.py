@@ -21,6 +21,7 @@ from edirecon.functions.xml import CORRUPT_COLUMN, first, parse_order_response
 from edirecon.operators.landed import (
     COPY_ORDER,
     one_per_version,
+    spread,
     select_inbox_files,
     with_copy_order,
 )
@@ -66,7 +67,7 @@ def classify_order_files(raw: DataFrame) -> DataFrame:
 
 def order_response_files(raw: DataFrame, folders: Folders) -> DataFrame:
     """Every inbox order-response file version, classified (see classify_order_files)."""
-    return one_per_version(classify_order_files(select_inbox_files(raw, folders)))
+    return one_per_version(classify_order_files(spread(select_inbox_files(raw, folders))))
 
 
 def is_shredded(files: DataFrame) -> Column:

@@ -20,6 +20,7 @@ from edirecon.functions.xml import CORRUPT_COLUMN, first, parse_status_report
 from edirecon.operators.landed import (
     COPY_ORDER,
     one_per_version,
+    spread,
     select_report_files,
     with_copy_order,
 )
@@ -55,7 +56,7 @@ def classify_report_files(raw: DataFrame) -> DataFrame:
 
 def report_files(raw: DataFrame, folders: Folders) -> DataFrame:
     """Every report file version in the reports folder, classified."""
-    return one_per_version(classify_report_files(select_report_files(raw, folders)))
+    return one_per_version(classify_report_files(spread(select_report_files(raw, folders))))
 
 
 def with_guid_check(files: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
 """Outgoing status reports: one XML file per acknowledged order response.
 
-The rows are rendered by Spark's XML writer with root ``statusReport`` and one
-``reportItem`` per file, so that our own report job (and the partner's) reads
-them like any inbound status report:
+Each file has root ``statusReport`` and one ``reportItem``, so that our own
+report job (and the partner's) reads it like any inbound status report:
 
     statusReport / reportItem / messageId, documentId, sourceFile, result,
                                 statusItem / dateTime, description, errorText
 
-Each report goes to its own directory ``report_file=<name>`` below the outbox
-run folder; rows are first clustered by that name, so each directory holds
-exactly one file.
+The XML text of each report is rendered by Spark (``to_xml``); the files are
+then written by the tasks themselves, one per report, flat in the outbox
+folder. Spark's own writers produce one file per task or per partition value,
+and a partition value per report costs a directory and a writer set-up each.
 """
 
 from __future__ import annotations
@@ -46,12 +46,69 @@ def report_documents(rows: DataFrame) -> DataFrame:
     )
 
 
-def write_report_files(rows: DataFrame, folder: str) -> None:
-    """Write one statusReport XML file per row below ``folder``."""
+# Report files written by one task: opening a file dominates the cost of a
+# report, so the rows are spread over enough tasks to keep every core busy.
+FILES_PER_TASK = 200
+
+XML_DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>\n'
+
+WRITE_RESULT_SCHEMA = "report_file string, bytes long"
+
+
+def render_documents(rows: DataFrame) -> DataFrame:
+    """report_file and the full XML text of each report, rendered by Spark."""
     docs = report_documents(rows)
-    (docs.repartition("report_file").write.mode("append")
-     .option("rootTag", "statusReport").option("rowTag", "reportItem")
-     .partitionBy("report_file").format("xml").save(folder))
+    item = F.to_xml(F.struct(*[c for c in docs.columns if c != "report_file"]), {"rowTag": "reportItem"})
+    text = F.concat(F.lit(XML_DECLARATION + "<statusReport>\n"), item, F.lit("\n</statusReport>\n"))
+    return docs.select("report_file", text.alias("xml"))
+
+
+def _file_writer(folder: str):
+    """Per task: write each row's XML text as ``folder/<report_file>``.
+
+    A file is written under a hidden temporary name and then moved into place,
+    so a reader never sees a partial file and a retried task rewrites the same
+    file with the same bytes. Everything the function needs is imported inside
+    it, so it is shipped to the executors by value.
+    """
+    def write(batches):
+        import re as re_
+        import uuid as uuid_
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        if folder.startswith("file:") or "://" not in folder:
+            fs, base = pafs.LocalFileSystem(), re_.sub(r"^file:(//)?", "", folder)
+        else:
+            fs, base = pafs.FileSystem.from_uri(folder)
+        fs.create_dir(base, recursive=True)
+        for pdf in batches:
+            sizes = []
+            for name, text in zip(pdf["report_file"], pdf["xml"]):
+                data = text.encode("utf-8")
+                temporary = f"{base}/.{name}.{uuid_.uuid4().hex}.tmp"
+                with fs.open_output_stream(temporary) as out:
+                    out.write(data)
+                fs.move(temporary, f"{base}/{name}")
+                sizes.append(len(data))
+            yield pd.DataFrame({"report_file": pdf["report_file"], "bytes": sizes})
+    return write
+
+
+def write_report_files(rows: DataFrame, folder: str) -> DataFrame:
+    """Write one statusReport XML file per row into ``folder``; (report_file, bytes) per file.
+
+    ``rows`` should be a staged (materialised) table: it is counted to size the
+    number of writing tasks.
+    """
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, -(-rows.count() // FILES_PER_TASK))
+    docs = render_documents(rows).repartition(tasks, "report_file")
+    written = docs.mapInPandas(_file_writer(folder), WRITE_RESULT_SCHEMA)
+    staged = folder.rstrip("/") + "/_written"
+    written.write.mode("append").parquet(staged)
+    return spark.read.parquet(staged)
 
 
 def read_report_files(spark, folder: str) -> DataFrame:
@@ -60,9 +117,8 @@ def read_report_files(spark, folder: str) -> DataFrame:
     Columns as the raw tables: file_name (the report name), path,
     modification_time, length, content.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.xml").load(folder))
-    name = F.regexp_extract(F.col("path"), r"report_file=([^/]+)/[^/]*\z", 1)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xml").load(folder)
+    name = F.regexp_extract(F.col("path"), r"([^/]+)\z", 1)
     return files.select(name.alias("file_name"), F.col("path"),
                         F.col("modificationTime").alias("modification_time"),
                         F.col("length"), F.col("content"))
