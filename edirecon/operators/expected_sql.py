@@ -1,4 +1,4 @@
-"""Reference SQL of the queries whose answer can be stated over the tables alone.
+"""SQL statements of the expected result of the queries that need the tables alone.
 
 Each statement reads the input tables as views under their own names and
 returns the same rows as the query of the same name. The tests run them in an

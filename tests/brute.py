@@ -1,4 +1,4 @@
-"""Brute-force reference of the file-level rules, in plain Python.
+"""Brute-force version of the file-level rules, in plain Python.
 
 Used only by the tests: it reads the parquet tables with pyarrow, walks every
 file with expat and computes per-file expectations with dictionaries, with no
