@@ -7,6 +7,8 @@ functions only wire tables into the operators; all logic lives in
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -345,25 +347,33 @@ def import_status_reports_incremental(spark: SparkSession, data_dir: str, since=
 
 # ---- streams ------------------------------------------------------------------
 
-def _run_streams(spark: SparkSession, t: Tables, warehouse: Warehouse, which: tuple[str, ...]) -> None:
-    """Run the named job streams over the raw tables until they are drained."""
+def _run_streams(spark: SparkSession, t: Tables, warehouse: Warehouse, which: tuple[str, ...],
+                 with_ledger: bool = True) -> None:
+    """Run the named job streams over the raw tables until they are drained.
+
+    With ``with_ledger`` the given ledger of handled files is respected, as by
+    the jobs; without it every landed file is processed, as by the views.
+    """
     started = []
     if "order_responses" in which:
-        stream = streams.JobStream(order_job(spark, warehouse), order_inputs(t), "order_responses")
+        inputs = order_inputs(t) if with_ledger else replace(order_inputs(t), ledger=None)
+        stream = streams.JobStream(order_job(spark, warehouse), inputs, "order_responses")
         started.append(stream.start(streams.raw_stream(spark, table_path(t.base_dir, "response_files")),
                                     warehouse.path("_checkpoints/order_responses")))
     if "status_reports" in which:
-        stream = streams.JobStream(report_job(spark, warehouse), report_inputs(t), "status_reports")
+        inputs = report_inputs(t) if with_ledger else replace(report_inputs(t), ledger=None)
+        stream = streams.JobStream(report_job(spark, warehouse), inputs, "status_reports")
         started.append(stream.start(streams.raw_stream(spark, table_path(t.base_dir, "report_files")),
                                     warehouse.path("_checkpoints/status_reports")))
     for query in started:
         streams.run_to_end(query)
 
 
-def _streamed(spark: SparkSession, data_dir: str, which: tuple[str, ...]) -> tuple[Tables, Warehouse]:
+def _streamed(spark: SparkSession, data_dir: str, which: tuple[str, ...],
+              with_ledger: bool = True) -> tuple[Tables, Warehouse]:
     t = Tables(spark, data_dir)
     warehouse = Warehouse.fresh(spark, "streams")
-    _run_streams(spark, t, warehouse, which)
+    _run_streams(spark, t, warehouse, which, with_ledger)
     return t, warehouse
 
 
@@ -381,26 +391,26 @@ def status_reports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def doc_status_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current document status after both streams drained."""
-    _, wh = _streamed(spark, data_dir, ("order_responses", "status_reports"))
+    _, wh = _streamed(spark, data_dir, ("order_responses", "status_reports"), with_ledger=False)
     return state.doc_status_latest(wh.committed("doc_status_events"))
 
 
 def store_request_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current store-request state after the order-response stream drained."""
-    t, wh = _streamed(spark, data_dir, ("order_responses",))
+    t, wh = _streamed(spark, data_dir, ("order_responses",), with_ledger=False)
     return state.store_request_state(t.store_requests, wh.committed("store_request_events"))
 
 
 def message_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message-log sink after both streams drained."""
-    _, wh = _streamed(spark, data_dir, ("order_responses", "status_reports"))
+    _, wh = _streamed(spark, data_dir, ("order_responses", "status_reports"), with_ledger=False)
     return wh.committed("message_log").select("path", "modification_time", "source", "file_name", "log_text",
                                               "message_id", "doc_id", "log_xml")
 
 
 def ingest_errors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error sink after both streams drained."""
-    _, wh = _streamed(spark, data_dir, ("order_responses", "status_reports"))
+    _, wh = _streamed(spark, data_dir, ("order_responses", "status_reports"), with_ledger=False)
     return wh.committed("ingest_errors").select("procedure_name", "path", "modification_time", "file_name",
                                                 "error_code", "error_number", "error_message")
 

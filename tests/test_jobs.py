@@ -143,3 +143,17 @@ def test_runs_by_day_equals_successive_runs(spark, data_dir, scratch_dir):
         assert handled == sum(report[d][0] for d in window)
         assert failed == report[day][1]
         previous_day = day
+
+
+@pytest.mark.parametrize("stream_name, batch_name", [
+    ("doc_status_latest_stream", "doc_status_latest"),
+    ("store_request_state_stream", "store_request_state"),
+    ("message_log_stream", "message_log"),
+    ("ingest_errors_stream", "ingest_errors"),
+    ("hourly_status_counts_stream", "hourly_status_counts"),
+])
+def test_stream_views_equal_batch_views(spark, data_dir, stream_name, batch_name):
+    streamed = getattr(Q, stream_name)(spark, data_dir)
+    batch = getattr(Q, batch_name)(spark, data_dir)
+    assert streamed.columns == batch.columns
+    assert spark_rows(streamed) == spark_rows(batch)
