@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -120,7 +121,7 @@ def test_replayed_epoch_is_skipped(spark, data_dir, scratch_dir):
 
 
 def test_runs_by_day_equals_successive_runs(spark, data_dir, scratch_dir):
-    import datetime as dt
+
 
     t = Tables(spark, data_dir)
     inputs = Q.order_inputs(t)
@@ -157,3 +158,29 @@ def test_stream_views_equal_batch_views(spark, data_dir, stream_name, batch_name
     batch = getattr(Q, batch_name)(spark, data_dir)
     assert streamed.columns == batch.columns
     assert spark_rows(streamed) == spark_rows(batch)
+
+
+def test_incremental_runs_add_up_to_one_full_run(spark, data_dir, scratch_dir):
+
+
+    t = Tables(spark, data_dir)
+    inputs = Q.order_inputs(t)
+    full = OrderResponseJob(spark, Warehouse(spark, scratch_dir + "/full")).run(inputs).outcomes
+    wh = Warehouse(spark, scratch_dir + "/inc")
+    job = OrderResponseJob(spark, wh)
+    times = sorted(r.modification_time for r in full.select("modification_time").collect())
+    firsts = [times[0], times[len(times) // 3], times[2 * len(times) // 3]]
+    seen = []
+    for i, since in enumerate(firsts):
+        rows = job.run(inputs, since=since).outcomes.collect()
+        # only files from `since` on, plus retries of files that failed before
+        for r in rows:
+            assert r.modification_time >= since or (r.path, r.modification_time) in {
+                (s.path, s.modification_time) for s in seen if s.outcome in ("MALFORMED_XML", "ROOT_MISMATCH",
+                                                                             "BAD_DATE", "DOC_NOT_FOUND")}
+        seen.extend(rows)
+    ledger = wh.committed("ledger").select("path", "modification_time")
+    full_ledger = full.where(~F.col("outcome").isin("MALFORMED_XML", "ROOT_MISMATCH", "BAD_DATE",
+                                                    "DOC_NOT_FOUND")).select("path", "modification_time")
+    assert spark_rows(ledger) == spark_rows(full_ledger)
+
