@@ -7,6 +7,7 @@ functions only wire tables into the operators; all logic lives in
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from edirecon.operators import order_responses as orr
 from edirecon.operators import registry as reg
 from edirecon.operators import status_reports as srp
 from edirecon.plans import export, incremental, jobs
-from edirecon.plans.warehouse import Warehouse
+from edirecon.plans.warehouse import Warehouse, scratch_root
 from edirecon.sources.tables import Tables, table_path
 from edirecon.streaming import aggregates
 from edirecon.streaming import jobs as streams
@@ -251,9 +252,17 @@ def conflicting_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.conflicting_responses(_order_routes(Tables(spark, data_dir)))
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """``df`` written once as a table in the checkpoint folder, for plans that read it in several branches."""
+    location = f"{scratch_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    return df.sparkSession.read.parquet(location)
+
+
 def document_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    routes = _order_routes(t)
+    # the routed responses feed three branches; parse the files once
+    routes = _materialised(_order_routes(t).drop("text"))
     report_status = srp.doc_status_rows(_report_routes(t))
     events = state.doc_status_events(orr.doc_status_rows(routes), report_status)
     request_state = state.store_request_state(t.store_requests, orr.store_request_events(routes, t.store_requests))
