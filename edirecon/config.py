@@ -95,5 +95,3 @@ class JobOptions:
     """Options shared by the jobs."""
 
     texts: Texts = field(default_factory=Texts)
-    # Party numbers of our own company for the optional recipient check.
-    own_glns: tuple[str, ...] = ()

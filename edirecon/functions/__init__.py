@@ -1,0 +1 @@
+"""Column expressions: decoding, XML schemas, keys, dates and GUIDs."""

@@ -1,0 +1 @@
+"""Batch runs of the jobs with all their effects, commits and exports."""

@@ -70,7 +70,6 @@ class ImportJob:
     """Common run logic of both jobs; subclasses say how files are routed and what effects follow."""
 
     job: str = ""
-    effect_tables: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, warehouse: Warehouse, options: JobOptions = JobOptions(),
                  outbox_dir: str | None = None):

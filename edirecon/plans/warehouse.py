@@ -42,7 +42,6 @@ SINK_SCHEMAS = {
                 "message_id string, doc_id string, doc_type string, new_state int, status_text string, "
                 "status_time string, batch_id bigint",
     "ledger": "path string, modification_time timestamp, job string, batch_id bigint, handled_at timestamp",
-    "snapshots": "name string, payload string",
 }
 
 COMMIT_SCHEMA = T.StructType([

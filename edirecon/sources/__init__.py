@@ -1,0 +1 @@
+"""Typed readers of the input tables."""
