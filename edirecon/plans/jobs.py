@@ -20,7 +20,7 @@ tried again by the next run, which records one more error row for them.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,15 +102,25 @@ class ImportJob:
 
     def plan(self, inputs: JobInputs, since: dt.datetime | None = None, run_id: str | None = None,
              stream_id: str | None = None, epoch: int | None = None) -> RunPlan:
-        """Select pending files, route them and stage the routed rows of the run."""
+        """Select pending files, route them and stage the routed rows of the run.
+
+        With ``since``, only files landed from ``since`` on and files that
+        earlier runs recorded with an error are read: the time condition is
+        pushed to the scan, the retries are a semi-join with their few keys,
+        and the ledger is cut the same way, so an incremental run does not
+        parse or compare the whole history.
+        """
         run_id = run_id or new_run_id(self.job)
         batch_id = self.warehouse.next_batch_id(inputs.ledger)
-        files = pending(self.files(inputs), self.warehouse.ledger(inputs.ledger))
+        raw, ledger = inputs.raw, self.warehouse.ledger(inputs.ledger)
         if since is not None:
-            retried = self.retry_keys().withColumn("_retry", F.lit(True))
-            files = (files.join(retried, VERSION_KEY, "left")
-                     .where((F.col("modification_time") >= F.lit(since)) | F.col("_retry").isNotNull())
-                     .drop("_retry"))
+            retries = self.retry_keys()
+            recent = F.col("modification_time") >= F.lit(since)
+            raw = raw.where(recent).unionByName(
+                raw.where(~recent).join(retries, VERSION_KEY, "left_semi"))
+            ledger = ledger.where(recent).unionByName(
+                ledger.where(~recent).join(retries, VERSION_KEY, "left_semi"))
+        files = pending(self.files(replace(inputs, raw=raw)), ledger)
         routes = self.route(files, inputs)
         staging = self.warehouse.path(f"_staging/{run_id}")
         routes.write.mode("errorifexists").parquet(staging)
