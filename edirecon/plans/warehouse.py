@@ -42,8 +42,13 @@ SINK_SCHEMAS = {
                 "message_id string, doc_id string, doc_type string, new_state int, status_text string, "
                 "status_time string, batch_id bigint",
     "ledger": "path string, modification_time timestamp, job string, batch_id bigint, handled_at timestamp",
+    "doc_status_current": "doc_id string, doc_type string, status_text string, status_time string, source string",
+    "store_request_current": "strqt_id string, state int, changed boolean",
 }
 
+# Commit job names of published snapshots start with this prefix.
+SNAPSHOT_JOB = "snapshot:"
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("job", T.StringType()),
@@ -135,6 +140,22 @@ class Warehouse:
         rows = self.commits().where(F.col("stream_id") == stream_id).select("epoch").distinct().collect()
         return {r.epoch for r in rows}
 
+    def publish(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` as a new snapshot of the current-state table ``name`` and commit it.
+
+        Earlier snapshots stay; readers take the newest committed one.
+        """
+        run_id = new_run_id(f"snapshot-{name}")
+        self.append(name, df, run_id)
+        self.commit(run_id, SNAPSHOT_JOB + name, 0)
+        return run_id
+
+    def current(self, name: str) -> DataFrame:
+        """Rows of the newest committed snapshot of ``name``."""
+        newest = (self.commits().where(F.col("job") == SNAPSHOT_JOB + name)
+                  .orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).limit(1).select("run_id"))
+        return self.raw(name).join(newest, "run_id", "left_semi").drop("run_id")
+
     def ledger(self, given: DataFrame | None = None) -> DataFrame:
         """Handled file versions: the given ledger plus committed ledger rows."""
         ours = self.committed("ledger").drop("run_id")
@@ -144,6 +165,7 @@ class Warehouse:
 
     def next_batch_id(self, given: DataFrame | None = None) -> int:
         """One more than the greatest batch id in the ledger and the commits."""
-        ids = self.ledger(given).select("batch_id").unionByName(self.commits().select("batch_id"))
+        runs = self.commits().where(~F.col("job").startswith(SNAPSHOT_JOB)).select("batch_id")
+        ids = self.ledger(given).select("batch_id").unionByName(runs)
         top = ids.agg(F.max("batch_id")).first()[0]
         return 1 if top is None else int(top) + 1

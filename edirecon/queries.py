@@ -180,7 +180,10 @@ def doc_status_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_status_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return state.doc_status_latest(_doc_events(Tables(spark, data_dir)))
+    """Current status of every document, published as a snapshot table and read back."""
+    warehouse = Warehouse.fresh(spark, "current-state")
+    warehouse.publish("doc_status_current", state.doc_status_latest(_doc_events(Tables(spark, data_dir))))
+    return warehouse.current("doc_status_current")
 
 
 def document_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,8 +195,11 @@ def _store_events(t: Tables) -> DataFrame:
 
 
 def store_request_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store request with its merged state, published as a snapshot table and read back."""
     t = Tables(spark, data_dir)
-    return state.store_request_state(t.store_requests, _store_events(t))
+    warehouse = Warehouse.fresh(spark, "current-state")
+    warehouse.publish("store_request_current", state.store_request_state(t.store_requests, _store_events(t)))
+    return warehouse.current("store_request_current")
 
 
 def store_request_changes(spark: SparkSession, data_dir: str) -> DataFrame:

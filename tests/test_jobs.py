@@ -184,3 +184,21 @@ def test_incremental_runs_add_up_to_one_full_run(spark, data_dir, scratch_dir):
                                                     "DOC_NOT_FOUND")).select("path", "modification_time")
     assert spark_rows(ledger) == spark_rows(full_ledger)
 
+
+
+def test_published_snapshots_are_stable(spark, data_dir, scratch_dir):
+    t = Tables(spark, data_dir)
+    wh = Warehouse(spark, scratch_dir)
+    job = OrderResponseJob(spark, wh)
+    job.run(Q.order_inputs(t))
+    from edirecon.operators import state
+
+    view = state.store_request_state(t.store_requests, wh.committed("store_request_events"))
+    wh.publish("store_request_current", view)
+    first = spark_rows(wh.current("store_request_current"))
+    # a rerun adds no store-request events, so publishing again gives the same table
+    job.run(Q.order_inputs(t))
+    wh.publish("store_request_current", state.store_request_state(t.store_requests,
+                                                                  wh.committed("store_request_events")))
+    assert spark_rows(wh.current("store_request_current")) == first
+    assert len(first) == t.store_requests.count()
