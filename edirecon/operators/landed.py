@@ -93,9 +93,18 @@ def candidate_files(response_files: DataFrame, report_files: DataFrame, folders:
     return inbox.unionByName(reports).dropDuplicates(["kind", "path", "modification_time", "file_name"])
 
 
+def handled_keys(ledger: DataFrame) -> DataFrame:
+    """Distinct (path, modification_time) of a ledger.
+
+    Repeated ledger rows are removed first (combined map-side), so no key is
+    repeated on the build side of the anti-join that follows.
+    """
+    return ledger.select(*VERSION_KEY).distinct()
+
+
 def pending(versions: DataFrame, ledger: DataFrame) -> DataFrame:
     """Versions whose (path, modification_time) is not in the ledger."""
-    return versions.join(ledger.select(*VERSION_KEY), VERSION_KEY, "left_anti")
+    return versions.join(handled_keys(ledger), VERSION_KEY, "left_anti")
 
 
 def pending_files(response_files: DataFrame, report_files: DataFrame, folders: Folders,

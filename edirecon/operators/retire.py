@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edirecon import config as C
-from edirecon.operators.landed import VERSION_KEY
+from edirecon.operators.landed import VERSION_KEY, handled_keys
 
 HANDLED_INPUT = "handled_input"
 ACKNOWLEDGED_OUTBOUND = "acknowledged_outbound"
@@ -33,4 +33,4 @@ def ledger_rows(order_routes: DataFrame, report_routes: DataFrame, ledger: DataF
                .select(*VERSION_KEY, F.lit(C.ORDER_RESPONSES).alias("job"))
                .unionByName(report_routes.where(F.col("error_code").isNull())
                             .select(*VERSION_KEY, F.lit(C.STATUS_REPORTS).alias("job"))))
-    return handled.join(ledger.select(*VERSION_KEY), VERSION_KEY, "left_anti")
+    return handled.join(handled_keys(ledger), VERSION_KEY, "left_anti")
