@@ -29,7 +29,15 @@ def ledger_keys(data_dir):
             for r in brute.read_rows(f"{data_dir}/handled_files.parquet")}
 
 
-def test_order_job_outcomes_match_brute_force(spark, data_dir, scratch_dir):
+@pytest.fixture(params=["sf0.001", "odd"])
+def any_data_dir(request):
+    from conftest import data_root
+
+    return os.path.join(data_root(), request.param)
+
+
+def test_order_job_outcomes_match_brute_force(spark, any_data_dir, scratch_dir):
+    data_dir = any_data_dir
     t = Tables(spark, data_dir)
     job = OrderResponseJob(spark, Warehouse(spark, scratch_dir))
     got = {(r.path, r.modification_time): r.outcome for r in job.run(Q.order_inputs(t)).outcomes.collect()}
@@ -38,7 +46,8 @@ def test_order_job_outcomes_match_brute_force(spark, data_dir, scratch_dir):
     assert got == expected
 
 
-def test_report_job_outcomes_match_brute_force(spark, data_dir, scratch_dir):
+def test_report_job_outcomes_match_brute_force(spark, any_data_dir, scratch_dir):
+    data_dir = any_data_dir
     t = Tables(spark, data_dir)
     job = StatusReportJob(spark, Warehouse(spark, scratch_dir))
     got = {(r.path, r.modification_time): r.outcome for r in job.run(Q.report_inputs(t)).outcomes.collect()}
