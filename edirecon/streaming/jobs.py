@@ -19,6 +19,7 @@ of the next batch run, which sees them as pending.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,7 +66,7 @@ class JobStream:
     def start(self, raw: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the stream over ``raw`` (a streaming DataFrame of raw file rows)."""
         selected = self.job.select_raw(raw, self.inputs.folders).dropDuplicates(VERSION_KEY)
-        writer = (selected.writeStream.queryName(self.stream_id)
+        writer = (selected.writeStream.queryName(f"{self.stream_id}-{uuid.uuid4().hex[:8]}")
                   .option("checkpointLocation", checkpoint)
                   .foreachBatch(self.process_batch))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
