@@ -135,6 +135,11 @@ class Warehouse:
         runs = self.commits().select("run_id")
         return self.raw(name).join(runs, "run_id", "left_semi")
 
+    def is_committed(self, stream_id: str, epoch: int) -> bool:
+        """Whether a stream's epoch was committed (a one-row check)."""
+        hits = self.commits().where((F.col("stream_id") == stream_id) & (F.col("epoch") == epoch)).limit(1)
+        return hits.count() > 0
+
     def committed_epochs(self, stream_id: str) -> set[int]:
         """Epochs of a stream that were committed (a small set, one row per micro-batch)."""
         rows = self.commits().where(F.col("stream_id") == stream_id).select("epoch").distinct().collect()

@@ -54,7 +54,7 @@ class JobStream:
 
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
         warehouse = self.job.warehouse
-        if epoch in warehouse.committed_epochs(self.stream_id):
+        if warehouse.is_committed(self.stream_id, epoch):
             return
         inputs = replace(self.inputs, raw=batch)
         plan = self.job.plan(inputs, run_id=new_run_id(f"{self.stream_id}-e{epoch}"),
