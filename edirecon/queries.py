@@ -22,6 +22,7 @@ from edirecon.plans.warehouse import Warehouse, scratch_root
 from edirecon.sources.tables import Tables, table_path
 from edirecon.streaming import aggregates
 from edirecon.streaming import jobs as streams
+from edirecon.streaming import state as stream_state
 
 
 def _order_files(t: Tables) -> DataFrame:
@@ -405,15 +406,33 @@ def status_reports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def doc_status_latest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current document status after both streams drained."""
-    _, wh = _streamed(spark, data_dir, ("order_responses", "status_reports"), with_ledger=False)
-    return state.doc_status_latest(wh.committed("doc_status_events"))
+    """Current document status kept by a streaming aggregation over both raw-file streams."""
+    t = Tables(spark, data_dir)
+    warehouse = Warehouse.fresh(spark, "doc-status-stream")
+    orders = stream_state.order_routes_stream(
+        streams.raw_stream(spark, table_path(data_dir, "response_files")), t.folders, t.registry)
+    reports = stream_state.report_routes_stream(
+        streams.raw_stream(spark, table_path(data_dir, "report_files")), t.folders, t.registry)
+    table = warehouse.path("doc_status_changes")
+    streams.run_to_end(stream_state.start_changelog(stream_state.doc_status_changes(orders, reports), table,
+                                                    warehouse.path("_checkpoints/doc_status")))
+    return stream_state.current_rows(spark, table, "doc_id").select(
+        "doc_id", "doc_type", "status_text", "status_time", "source")
 
 
 def store_request_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current store-request state after the order-response stream drained."""
-    t, wh = _streamed(spark, data_dir, ("order_responses",), with_ledger=False)
-    return state.store_request_state(t.store_requests, wh.committed("store_request_events"))
+    """Current store-request state kept by a streaming aggregation over the inbox stream."""
+    t = Tables(spark, data_dir)
+    warehouse = Warehouse.fresh(spark, "store-request-stream")
+    orders = stream_state.order_routes_stream(
+        streams.raw_stream(spark, table_path(data_dir, "response_files")), t.folders, t.registry)
+    table = warehouse.path("store_request_changes")
+    streams.run_to_end(stream_state.start_changelog(stream_state.store_request_changes(orders, t.store_requests),
+                                                    table, warehouse.path("_checkpoints/store_requests")))
+    current = stream_state.current_rows(spark, table, "strqt_id")
+    return (t.store_requests.join(current, "strqt_id", "left")
+            .select("strqt_id", F.coalesce(F.col("new_state"), F.col("state_id")).cast("int").alias("state"),
+                    F.col("events").isNotNull().alias("changed")))
 
 
 def message_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
