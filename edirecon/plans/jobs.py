@@ -77,6 +77,16 @@ class ImportJob:
         self.warehouse = warehouse
         self.options = options
         self.outbox_dir = outbox_dir
+        self._given_max: dict[int, int | None] = {}
+
+    def given_ledger_max(self, inputs: JobInputs) -> int | None:
+        """Greatest batch id of the given ledger, read once per ledger."""
+        if inputs.ledger is None:
+            return None
+        key = id(inputs.ledger)
+        if key not in self._given_max:
+            self._given_max[key] = inputs.ledger.agg(F.max("batch_id")).first()[0]
+        return self._given_max[key]
 
     # ---- to be provided by the jobs --------------------------------------
 
@@ -101,17 +111,20 @@ class ImportJob:
                 .select(*VERSION_KEY).distinct())
 
     def plan(self, inputs: JobInputs, since: dt.datetime | None = None, run_id: str | None = None,
-             stream_id: str | None = None, epoch: int | None = None) -> RunPlan:
+             stream_id: str | None = None, epoch: int | None = None, small_input: bool = False) -> RunPlan:
         """Select pending files, route them and stage the routed rows of the run.
 
         With ``since``, only files landed from ``since`` on and files that
         earlier runs recorded with an error are read: the time condition is
         pushed to the scan, the retries are a semi-join with their few keys,
         and the ledger is cut the same way, so an incremental run does not
-        parse or compare the whole history.
+        parse or compare the whole history. With ``small_input`` (a stream's
+        micro-batch), the ledger is first cut to the versions in the input: a
+        semi-join whose small side Spark can broadcast into a scan of the
+        ledger, so the ledger is not shuffled for every micro-batch.
         """
         run_id = run_id or new_run_id(self.job)
-        batch_id = self.warehouse.next_batch_id(inputs.ledger)
+        batch_id = self.warehouse.next_batch_id(self.given_ledger_max(inputs))
         raw, ledger = inputs.raw, self.warehouse.ledger(inputs.ledger)
         if since is not None:
             retries = self.retry_keys()
@@ -120,6 +133,8 @@ class ImportJob:
                 raw.where(~recent).join(retries, VERSION_KEY, "left_semi"))
             ledger = ledger.where(recent).unionByName(
                 ledger.where(~recent).join(retries, VERSION_KEY, "left_semi"))
+        if small_input:
+            ledger = ledger.join(raw.select(*VERSION_KEY).distinct(), VERSION_KEY, "left_semi")
         files = pending(self.files(replace(inputs, raw=raw)), ledger)
         routes = self.route(files, inputs)
         staging = self.warehouse.path(f"_staging/{run_id}")

@@ -168,9 +168,14 @@ class Warehouse:
             return ours
         return given.select(*ours.columns).unionByName(ours)
 
-    def next_batch_id(self, given: DataFrame | None = None) -> int:
-        """One more than the greatest batch id in the ledger and the commits."""
-        runs = self.commits().where(~F.col("job").startswith(SNAPSHOT_JOB)).select("batch_id")
-        ids = self.ledger(given).select("batch_id").unionByName(runs)
-        top = ids.agg(F.max("batch_id")).first()[0]
-        return 1 if top is None else int(top) + 1
+    def next_batch_id(self, given_max: int | None = None) -> int:
+        """One more than the greatest batch id of the committed runs and ``given_max``.
+
+        Every run's batch id is in the small commits table, so the (large)
+        ledger is not scanned; ``given_max`` is the greatest batch id of a
+        ledger kept elsewhere.
+        """
+        runs = self.commits().where(~F.col("job").startswith(SNAPSHOT_JOB))
+        top = runs.agg(F.max("batch_id")).first()[0]
+        candidates = [v for v in (top, given_max) if v is not None]
+        return max(candidates) + 1 if candidates else 1

@@ -58,7 +58,7 @@ class JobStream:
             return
         inputs = replace(self.inputs, raw=batch)
         plan = self.job.plan(inputs, run_id=new_run_id(f"{self.stream_id}-e{epoch}"),
-                             stream_id=self.stream_id, epoch=epoch)
+                             stream_id=self.stream_id, epoch=epoch, small_input=True)
         self.job.write_effects(plan, inputs)
         self.job.write_ledger(plan)
         self.job.commit(plan)
