@@ -5,7 +5,8 @@ group to one task; one document with a tenth of all events would make that
 task hold a tenth of the data. Here the rank is built in pieces:
 
 1. the rows are range-partitioned and sorted by (g, k), so a large group spans
-   several partitions, and checkpointed so that partition ids are stable;
+   several partitions; the partition id is stored with each row in a table
+   written to the checkpoint folder, so every later step sees the same slices;
 2. each row is numbered within its (partition, group) slice;
 3. each slice gets the number of rows of its group in earlier partitions, from
    a window over slice counts (at most one row per partition and group);
@@ -16,6 +17,8 @@ The result equals the plain window for every total order ``k``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,12 +29,12 @@ def rank_within_groups(df: DataFrame, group: str, order: list[Column], rank: str
                        size: str = "group_size", partitions: int | None = None) -> DataFrame:
     """``df`` with the 1-based ``rank`` of each row in its group by ``order`` and the group's ``size``."""
     spark = df.sparkSession
-    scratch_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, F.col(group), *order)
-               .sortWithinPartitions(F.col(group), *order)
-               .withColumn("_slice", F.spark_partition_id())
-               .checkpoint())
+    location = f"{scratch_root(spark)}/tables/ranked-{uuid.uuid4().hex}"
+    (df.repartitionByRange(n, F.col(group), *order)
+     .withColumn("_slice", F.spark_partition_id())
+     .write.parquet(location))
+    ordered = spark.read.parquet(location)
     local = ordered.withColumn(
         "_in_slice", F.row_number().over(Window.partitionBy("_slice", group).orderBy(*order)))
     earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
