@@ -1,7 +1,7 @@
 """Streaming aggregates over landed report files.
 
 The hourly status counts are a stateful streaming aggregation: each report
-file version is counted once (streaming ``dropDuplicates`` on the version key)
+file version is counted once (``once_per_version``, de-duplication on the version key)
 under the UTC hour of the status time it reports. No watermark is set, so a
 report landing days late still updates its hour; the state holds one counter
 per (hour, description), which grows with the calendar and the vocabulary of
@@ -20,13 +20,14 @@ from pyspark.sql.streaming import StreamingQuery
 from edirecon.config import Folders
 from edirecon.functions.values import utc_hour
 from edirecon.operators.analytics import parsed_first_items
-from edirecon.operators.landed import VERSION_KEY, select_report_files
+from edirecon.operators.landed import select_report_files
+from edirecon.streaming.jobs import once_per_version
 from edirecon.operators.status_reports import classify_report_files, first_item_rows
 
 
 def hourly_counts_query(raw: DataFrame, folders: Folders) -> DataFrame:
     """Streaming (hour, description, reports) over a stream of raw report rows."""
-    versions = select_report_files(raw, folders).dropDuplicates(VERSION_KEY)
+    versions = once_per_version(select_report_files(raw, folders))
     items = parsed_first_items(first_item_rows(classify_report_files(versions)))
     return items.groupBy(utc_hour(F.col("status_ts")).alias("hour"), "description").agg(
         F.count(F.lit(1)).alias("reports"))

@@ -1,8 +1,9 @@
 """Structured Streaming forms of the two import jobs.
 
 The raw file rows are read as a stream with an explicit schema. Each file
-version enters the job once per stream (a streaming ``dropDuplicates`` on the
-version key, kept in the checkpointed state store), and every micro-batch is
+version enters the job once (``dropDuplicatesWithinWatermark`` on the version
+key, kept in the checkpointed state store for a retention period after the
+version arrived), and every micro-batch is
 one run of the batch job (see :mod:`edirecon.plans.jobs`) inside
 ``foreachBatch``:
 
@@ -23,6 +24,7 @@ import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edirecon.operators.landed import VERSION_KEY
@@ -31,6 +33,25 @@ from edirecon.plans.warehouse import new_run_id
 from edirecon.sources.tables import RAW_FILE_SCHEMA
 
 
+# How long a file version is remembered by a stream after it arrived. A copy
+# landing within this time is ignored by the stream itself; a later copy of a
+# handled version is still skipped through the ledger.
+DEDUPE_RETENTION = "30 days"
+
+
+def once_per_version(stream: DataFrame, retention: str = DEDUPE_RETENTION) -> DataFrame:
+    """Each file version of a stream once, with state kept for ``retention`` after arrival.
+
+    The watermark is on the arrival time, not on the file's own time, so a
+    file landing days after it was written is never dropped as late; only the
+    memory of versions expires, which keeps the state bounded.
+    """
+    return (stream.withColumn("_arrived_at", F.current_timestamp())
+            .withWatermark("_arrived_at", retention)
+            .dropDuplicatesWithinWatermark(VERSION_KEY)
+            .drop("_arrived_at"))
+
+
 def raw_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of raw file rows from a parquet table (a folder, or a single file)."""
     jvm = spark.sparkContext._jvm
@@ -65,7 +86,7 @@ class JobStream:
 
     def start(self, raw: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the stream over ``raw`` (a streaming DataFrame of raw file rows)."""
-        selected = self.job.select_raw(raw, self.inputs.folders).dropDuplicates(VERSION_KEY)
+        selected = once_per_version(self.job.select_raw(raw, self.inputs.folders))
         writer = (selected.writeStream.queryName(f"{self.stream_id}-{uuid.uuid4().hex[:8]}")
                   .option("checkpointLocation", checkpoint)
                   .foreachBatch(self.process_batch))

@@ -1,7 +1,8 @@
 """Current document status and store-request state kept by streaming aggregations.
 
 The raw file rows of both folders are read as streams. Each file version is
-taken once (``dropDuplicates`` on the version key, in the state store), parsed
+taken once (``once_per_version``: de-duplication in the state store, kept for a
+retention period after the version arrived), parsed
 and routed without state, and matched to the registry by stream-static joins.
 The status changes then feed a stateful aggregation per key: ``max_by`` over
 the latest-wins order keeps, in the checkpointed state store, the current row
@@ -27,19 +28,20 @@ from edirecon import config as C
 from edirecon.config import Folders
 from edirecon.operators import order_responses as orr
 from edirecon.operators import status_reports as srp
-from edirecon.operators.landed import VERSION_KEY, select_inbox_files, select_report_files
+from edirecon.operators.landed import select_inbox_files, select_report_files
 from edirecon.operators.state import EVENT_COLUMNS, latest_store_request_events
+from edirecon.streaming.jobs import once_per_version
 
 
 def order_routes_stream(raw: DataFrame, folders: Folders, registry: DataFrame) -> DataFrame:
     """Routed order responses of a raw-file stream, each file version once."""
-    versions = select_inbox_files(raw, folders).dropDuplicates(VERSION_KEY)
+    versions = once_per_version(select_inbox_files(raw, folders))
     return orr.routed(orr.classify_order_files(versions), registry)
 
 
 def report_routes_stream(raw: DataFrame, folders: Folders, registry: DataFrame) -> DataFrame:
     """Routed status reports of a raw-file stream, each file version once."""
-    versions = select_report_files(raw, folders).dropDuplicates(VERSION_KEY)
+    versions = once_per_version(select_report_files(raw, folders))
     return srp.routed(srp.classify_report_files(versions), registry)
 
 
