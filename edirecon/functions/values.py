@@ -66,7 +66,8 @@ def canonical_guid(raw: Column) -> Column:
         raw.startswith("{") & raw.endswith("}") & (F.length(raw) >= 2),
         raw.substr(F.lit(2), F.length(raw) - 2),
     ).otherwise(raw)
-    return F.nullif(F.regexp_extract(F.lower(inner), "(" + GUID_RE[1:-2] + r")\z", 1), F.lit(""))
+    whole_guid = "^(" + GUID_RE.removeprefix("^").removesuffix(r"\z") + r")\z"
+    return F.nullif(F.regexp_extract(F.lower(inner), whole_guid, 1), F.lit(""))
 
 
 def parse_status_time(text: Column) -> Column:
