@@ -78,7 +78,8 @@ def parse_status_time(text: Column) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(text, _STATUS_TIME_RE, i)
 
-    matched = text.rlike(_STATUS_TIME_RE)
+    # second 60 is not a time of day (make_timestamp would roll it into the next minute)
+    matched = text.rlike(_STATUS_TIME_RE) & (part(6).cast("int") < 60)
     fraction = F.rpad(F.substring(part(7), 1, 6), 6, "0")
     seconds = F.concat(part(6), F.lit("."), fraction).cast("decimal(8,6)")
     offset = part(8)

@@ -51,3 +51,63 @@ def test_canonical_guid_matches_rule(spark, inputs):
 @given(st.lists(date_like(), min_size=20, max_size=60))
 def test_parse_order_day_matches_rule(spark, inputs):
     assert spark_values(spark, values.parse_order_day, inputs) == [brute.parse_day(v) for v in inputs]
+
+
+def status_time_rule(text):
+    """Plain-Python reading of 'yyyy-MM-ddTHH:mm:ss[.f][Z|+hh:mm]' as a UTC wall-clock value."""
+    import datetime as dt
+    import re
+
+    m = re.fullmatch(r"([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})"
+                     r"(?:\.([0-9]+))?(Z|[+-][0-9]{2}:[0-9]{2})?", text or "")
+    if not m:
+        return None
+    try:
+        micro = int((m.group(7) or "").ljust(6, "0")[:6])
+        value = dt.datetime(*(int(m.group(i)) for i in range(1, 7)), micro)
+    except ValueError:
+        return None
+    zone = m.group(8)
+    if zone and zone != "Z":
+        sign = 1 if zone[0] == "+" else -1
+        hours, minutes = int(zone[1:3]), int(zone[4:6])
+        if hours > 18 or minutes > 59:
+            return None
+        value -= sign * dt.timedelta(hours=hours, minutes=minutes)
+    return value.strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
+def time_like():
+    def digits(n):
+        return st.text("0123456789", min_size=n, max_size=n)
+
+    base = st.tuples(st.just("2026-"), st.sampled_from(["01", "02", "12", "13"]), st.just("-"),
+                     st.sampled_from(["01", "28", "29", "31"]), st.just("T"),
+                     st.sampled_from(["00", "09", "23", "24"]), st.just(":"), digits(2), st.just(":"),
+                     st.sampled_from(["00", "59", "60"])).map("".join)
+    fraction = st.one_of(st.just(""), digits(1).map(lambda d: "." + d), digits(3).map(lambda d: "." + d),
+                         digits(7).map(lambda d: "." + d))
+    zone = st.sampled_from(["", "Z", "+03:00", "-02:30", "+14:00"])
+    return st.tuples(base, fraction, zone).map("".join)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(time_like(), min_size=20, max_size=60))
+def test_parse_status_time_matches_rule(spark, inputs):
+    def as_text(c):
+        return F.date_format(values.parse_status_time(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+
+    assert spark_values(spark, as_text, inputs) == [status_time_rule(v) for v in inputs]
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["", "utf-8", "windows-1251", "koi8-r", "us-ascii", "cp1252", "x-unknown"]),
+                          st.binary(max_size=30)), min_size=10, max_size=30))
+def test_decoding_matches_python_codecs(spark, cases):
+    from edirecon.functions.text import decode_columns
+
+    blobs = [(i, bytearray((f'<?xml version="1.0" encoding="{enc}"?>'.encode() if enc else b"") + body))
+             for i, (enc, body) in enumerate(cases)]
+    df = spark.createDataFrame(blobs, "i int, content binary")
+    got = [(r.encoding, r.text) for r in decode_columns(df).orderBy("i").collect()]
+    assert got == [(brute.encoding_of(bytes(b)), brute.decode(bytes(b))) for _, b in blobs]
