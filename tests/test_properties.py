@@ -111,3 +111,53 @@ def test_decoding_matches_python_codecs(spark, cases):
     df = spark.createDataFrame(blobs, "i int, content binary")
     got = [(r.encoding, r.text) for r in decode_columns(df).orderBy("i").collect()]
     assert got == [(brute.encoding_of(bytes(b)), brute.decode(bytes(b))) for _, b in blobs]
+
+
+def order_document():
+    """Made-up order responses with absent, empty, repeated and padded parts, sometimes cut."""
+    value = st.sampled_from(["", "A", " padded ", "a &amp; b", "Принята", "x&lt;y"])
+    def optional(strategy):
+        return st.one_of(st.just(None), strategy)
+
+    def element(tag):
+        return optional(st.lists(value, min_size=1, max_size=2)).map(
+            lambda vs: "" if vs is None else "".join(f"<{tag}>{v}</{tag}>" for v in vs))
+
+    def attribute(name):
+        return optional(value).map(lambda v: "" if v is None else f' {name}="{v}"')
+
+    origin = st.lists(st.tuples(attribute("number"), attribute("date")), max_size=2).map(
+        lambda os: "".join(f"<originOrder{n}{d}/>" for n, d in os))
+    response = st.lists(st.tuples(attribute("number"), attribute("date"), attribute("status"), origin),
+                        max_size=2).map(
+        lambda rs: "".join(f"<orderResponse{n}{d}{s}>{o}<lineItems><lineItem/></lineItems></orderResponse>"
+                           for n, d, s, o in rs))
+    header = st.tuples(element("sender"), element("recipient"), element("documentType")).map(
+        lambda h: f"<interchangeHeader>\n  {h[0]}{h[1]}{h[2]}\n</interchangeHeader>")
+    message = st.tuples(attribute("id"), optional(header), response).map(
+        lambda m: f"<eDIMessage{m[0]}>\n{m[1] or ''}\n{m[2]}</eDIMessage>")
+    doc = st.tuples(st.sampled_from(["", '<?xml version="1.0"?>\n', "﻿<!-- c -->"]), message,
+                    st.sampled_from(["", "\n<eDIMessage id='2'/>"]))
+    cut = st.one_of(st.just(None), st.integers(min_value=5, max_value=80))
+    return st.tuples(doc.map("".join), cut).map(lambda dc: dc[0] if dc[1] is None else dc[0][:dc[1]])
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(order_document(), min_size=10, max_size=30))
+def test_shredding_matches_expat(spark, documents):
+    from edirecon.operators import order_responses as orr
+
+    rows = [(f"ORDRSP_{i}.xml", f"/in/ORDRSP_{i}.xml", None, 0, bytearray(d.encode("utf-8")))
+            for i, d in enumerate(documents)]
+    raw = spark.createDataFrame(rows, "file_name string, path string, modification_time timestamp, "
+                                      "length long, content binary")
+    got = {r.file_name: r.asDict() for r in orr.classify_order_files(raw).collect()}
+    cols = ["msg_id", "sender_gln", "recipient_gln", "document_type", "msg_number", "msg_date",
+            "msg_status", "origin_number", "origin_date"]
+    for name, _, _, _, content in rows:
+        expected = brute.order_file({"content": bytes(content)})
+        g = got[name]
+        assert (g["malformed"], g["root_name"], g["is_message"]) == (
+            expected["malformed"], expected["root_name"], expected["is_message"]), bytes(content)
+        if not expected["malformed"] and expected["is_message"]:
+            assert [g[c] for c in cols] == [expected[c] for c in cols], bytes(content)
