@@ -161,3 +161,44 @@ def test_shredding_matches_expat(spark, documents):
             expected["malformed"], expected["root_name"], expected["is_message"]), bytes(content)
         if not expected["malformed"] and expected["is_message"]:
             assert [g[c] for c in cols] == [expected[c] for c in cols], bytes(content)
+
+
+def report_document():
+    """Made-up status reports: items with and without status items, optional and empty values."""
+    value = st.sampled_from(["", "x", "\n  padded\n", "{0A1B2C3D-0000-4000-8000-00000000000F}", "a &amp; b"])
+
+    def element(tag):
+        return st.one_of(st.just(""), value.map(lambda v: f"<{tag}>{v}</{tag}>"))
+
+    status = st.tuples(element("dateTime"), element("stage"), element("description")).map(
+        lambda s: f"<statusItem>{s[0]}{s[1]}{s[2]}</statusItem>")
+    item = st.tuples(element("messageId"), st.lists(status, max_size=3)).map(
+        lambda it: f"<reportItem>{it[0]}{''.join(it[1])}</reportItem>")
+    root = st.sampled_from(["statusReport", "statusReports"])
+    doc = st.tuples(root, st.lists(item, max_size=3)).map(
+        lambda d: f'<?xml version="1.0"?>\n<{d[0]}><reportDateTime>t</reportDateTime>{"".join(d[1])}</{d[0]}>')
+    cut = st.one_of(st.just(None), st.integers(min_value=10, max_value=120))
+    return st.tuples(doc, cut).map(lambda dc: dc[0] if dc[1] is None else dc[0][:dc[1]])
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(report_document(), min_size=10, max_size=30))
+def test_report_items_match_expat(spark, documents):
+    from edirecon.operators import status_reports as srp
+
+    rows = [(f"r{i}.xml", f"/rep/r{i}.xml", None, 0, bytearray(d.encode("utf-8"))) for i, d in enumerate(documents)]
+    raw = spark.createDataFrame(rows, "file_name string, path string, modification_time timestamp, "
+                                      "length long, content binary")
+    files = srp.classify_report_files(raw)
+    items = {}
+    for r in srp.item_rows(files).collect():
+        items.setdefault(r.file_name, []).append((r.item_pos, r.status_pos, r.message_id, r.date_time, r.description))
+    first = {r.file_name: (r.message_id, r.date_time, r.description) for r in srp.first_item_rows(files).collect()}
+    for name, _, _, _, content in rows:
+        expected = brute.report_file({"content": bytes(content)})
+        assert sorted(items.get(name, [])) == sorted(expected["items"]), bytes(content)
+        if expected["malformed"]:
+            assert name not in first, bytes(content)
+        else:
+            top = min(expected["items"]) if expected["items"] else None
+            assert first[name] == ((top[2], top[3], top[4]) if top else (None, None, None)), bytes(content)
