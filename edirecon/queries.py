@@ -13,6 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edirecon import config as C
 from edirecon.operators import analytics, landed, retire, state
 from edirecon.operators import order_responses as orr
 from edirecon.operators import registry as reg
@@ -350,14 +351,14 @@ def import_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_order_responses_incremental(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """Run the order-response job on files landed since the last recorded run (and retries)."""
     t = Tables(spark, data_dir)
-    since = since or jobs.default_since(t.handled_files, jobs.C.ORDER_RESPONSES)
+    since = since or jobs.default_since(t.handled_files, C.ORDER_RESPONSES)
     return order_job(spark).run(order_inputs(t), since=since).outcomes.select(*ORDER_OUTCOME_COLUMNS)
 
 
 def import_status_reports_incremental(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
     """Run the status-report job on files landed since the last recorded run (and retries)."""
     t = Tables(spark, data_dir)
-    since = since or jobs.default_since(t.handled_files, jobs.C.STATUS_REPORTS)
+    since = since or jobs.default_since(t.handled_files, C.STATUS_REPORTS)
     return report_job(spark).run(report_inputs(t), since=since).outcomes.select(*REPORT_OUTCOME_COLUMNS)
 
 
