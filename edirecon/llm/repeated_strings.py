@@ -37,7 +37,9 @@ from edirecon.plans.warehouse import scratch_root
 LENGTH = 50
 GRAM = LENGTH // 2
 # One slice of the identifier range for so many bytes of text: what one task sorts at a time.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
+# Text in a block: about a hundred times as much memory is needed to work on it.
+BLOCK_BYTES = 1 << 19
 NO_ID = np.iinfo(np.int64).max
 
 BLOCKS = "part int, block int, ids binary, sizes binary, n_bytes bigint, texts binary"
@@ -58,7 +60,7 @@ def stored_blocks(docs: DataFrame) -> DataFrame:
         for batch in batches:
             texts = encoded(batch["text"])
             ids = batch["doc_id"].astype("Int64").fillna(NO_ID).to_numpy(np.int64)
-            for run in runs([len(t) for t in texts]):
+            for run in runs([len(t) for t in texts], BLOCK_BYTES):
                 sizes = np.array([len(t) for t in texts[run]], dtype=np.int64)
                 yield pd.DataFrame({"part": [part], "block": number, "ids": ids[run].tobytes(), "sizes": sizes.tobytes(),
                                     "n_bytes": sizes.sum(), "texts": zstandard.compress(b"".join(texts[run]), 6)})
