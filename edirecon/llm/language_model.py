@@ -63,7 +63,7 @@ def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Counts of words and of byte strings in the texts of each batch."""
     for batch in batches:
         texts = encoded(batch["text"])
-        for part in runs([len(t) for t in texts], 8 << 20):
+        for part in runs([len(t) for t in texts], 4 << 20):
             data, bounds = flat(texts[part], GAP)
             data = lower_ascii(data)
             for kind, keys in ((WORD, word_hashes(data, bounds)[0]), (BYTES, byte_codes(data, bounds)[0])):
@@ -92,9 +92,14 @@ def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.concatenate([side[:, :, bit] for side in sides], axis=1) for bit in (0, 1))
 
 
-def estimated(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Logarithm of the Krichevsky-Trofimov probability of so many zeros and ones."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1) - np.log(np.pi)
+def estimated(counts: np.ndarray) -> np.ndarray:
+    """Logarithm of the Krichevsky-Trofimov probability of the zeros and ones at each decision."""
+    result = np.empty((len(counts), 255), dtype=np.float32)
+    for i in range(0, len(counts), 1024):
+        zeros, ones = decisions(counts[i:i + 1024].astype(np.float64))
+        result[i:i + 1024] = (log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1)
+                              - np.log(np.pi))
+    return result
 
 
 @dataclass
@@ -123,21 +128,22 @@ def weighted(counts: list[tuple[np.ndarray, np.ndarray]]) -> ByteModel:
     parents = [None]
     for depth in range(1, len(counts)):
         parents.append(np.searchsorted(counts[depth - 1][0], counts[depth][0] & np.uint64((1 << 8 * (depth - 1)) - 1)))
-    longer = np.zeros((0, 255))
+    longer = np.zeros((0, 255), dtype=np.float32)
     for depth in range(len(counts) - 1, -1, -1):
-        own = counts[depth][1].astype(np.float64)
-        alone = estimated(*decisions(own))
+        own = counts[depth][1]
+        alone = estimated(own)
         below, rest = np.zeros_like(alone), own.copy()
         if depth + 1 < len(counts):
             np.add.at(below, parents[depth + 1], longer)
             np.subtract.at(rest, parents[depth + 1], counts[depth + 1][1])
-        below += estimated(*decisions(np.maximum(rest, 0)))
-        longer = np.logaddexp(alone, below) - np.log(2)
-        weights[depth] = np.exp(alone - np.log(2) - longer).astype(np.float32)
+        below += estimated(np.maximum(rest, 0))
+        both = np.logaddexp(alone, below)
+        weights[depth] = np.exp(alone - both)
+        longer = both - np.float32(np.log(2))
     tables = []
     for depth, (_, own) in enumerate(counts):
-        zeros, ones = decisions(own.astype(np.float64))
-        one = ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32)
+        zeros, ones = decisions(own)
+        one = (ones + np.float32(0.5)) / (zeros + ones + 1)
         if depth:
             up = parents[depth]
             mixed, left = mixed[up] + left[up] * weights[depth - 1][up] * before[up], left[up] * (1 - weights[depth - 1][up])
