@@ -119,7 +119,7 @@ def trimmed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
 def text_features(texts: list[bytes], landmarks: Landmarks) -> np.ndarray:
     """Similarity of each text's closest word to each landmark."""
     features = np.zeros((len(texts), len(landmarks.words)))
-    for part in runs([len(t) for t in texts], 4 << 20):
+    for part in runs([len(t) for t in texts], 2 << 20):
         data, bounds = flat(texts[part])
         data = lower_ascii(data)
         starts, ends = trimmed(data, *word_spans(data, WHITE))
