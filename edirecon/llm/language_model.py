@@ -27,8 +27,8 @@ from edirecon.llm.tables import keep
 from edirecon.llm.textbytes import PrefixHash, encoded, flat, lower_ascii, runs, word_spans, word_table
 
 DEPTH = 5
-CONTEXTS = 1 << 15
-FREQUENT = 1 << 20
+CONTEXTS = 1 << 14
+FREQUENT = 1 << 18
 WHITE = word_table(b"\t\n\v\f\r ")
 # Texts lie this far apart, so that no context reaches into the previous text; a line feed codes the end.
 GAP = b"\n" * DEPTH
