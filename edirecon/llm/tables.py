@@ -31,4 +31,4 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     not shuffle the texts where they are few.
     """
     dropped = keep(ids.toDF("dropped_id").where("dropped_id is not null").distinct(), "dropped-ids")
-    return docs.join(dropped, docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")

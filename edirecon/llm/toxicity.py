@@ -219,8 +219,8 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     chosen = (labels.where("doc_id is not null and toxic is not null").groupBy(F.col("doc_id").alias("labelled"))
               .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
               .orderBy(F.xxhash64("labelled"), "labelled").limit(rows))
-    training = keep(docs.join(F.broadcast(chosen), docs["doc_id"] == F.col("labelled"))
-                    .select("toxic", F.coalesce(docs["text"], F.lit("")).alias("text")), "toxicity-training")
+    training = keep(docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["labelled"])
+                    .select(chosen["toxic"], F.coalesce(docs["text"], F.lit("")).alias("text")), "toxicity-training")
     words = landmark_words(training)
     size = len(words)
 
