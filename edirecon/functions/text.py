@@ -21,24 +21,18 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How many leading bytes are inspected for the XML declaration. A declaration
-# is short; reading a prefix keeps the work per file constant however large the
-# file is.
-DECLARATION_PREFIX_BYTES = 256
-
 # Encoding names (lower case) that mean UTF-8.
 UTF8_NAMES = ("utf-8", "utf8")
 
 # Single-byte code pages that can be decoded, keyed by the names a declaration
 # may use (lower case), valued by the Python codec that defines the mapping.
 SINGLE_BYTE_CODECS = {
-    "windows-1251": "cp1251",
-    "cp1251": "cp1251",
-    "windows-1252": "cp1252",
-    "cp1252": "cp1252",
+    **{f"{prefix}{page}": f"cp{page}" for page in range(1250, 1259) for prefix in ("windows-", "cp")},
+    **{f"iso-8859-{part}": f"iso8859_{part}" for part in (*range(2, 12), *range(13, 17))},
     "koi8-r": "koi8_r",
-    "iso-8859-5": "iso8859_5",
+    "koi8-u": "koi8_u",
     "cp866": "cp866",
+    "ibm866": "cp866",
     "iso-8859-1": "latin_1",
     "latin1": "latin_1",
     "us-ascii": "ascii",
@@ -64,21 +58,15 @@ _ROOT_NAME_RE = (
 
 
 @lru_cache(maxsize=None)
-def _upper_half_table(codec: str) -> tuple[str, str]:
-    """(from, to) strings for ``translate``: ISO-8859-1 char -> code page char."""
-    src, dst = [], []
-    for b in range(0x80, 0x100):
-        src.append(chr(b))
-        try:
-            dst.append(codecs.decode(bytes([b]), codec))
-        except UnicodeDecodeError:
-            dst.append(REPLACEMENT_CHAR)
-    return "".join(src), "".join(dst)
+def _upper_half(codec: str) -> str:
+    """Characters of the bytes 80 to FF in a code page; U+FFFD where it has none."""
+    return "".join(codecs.decode(bytes([b]), codec, "replace") for b in range(0x80, 0x100))
 
 
 def declared_encoding(content: Column) -> Column:
     """Lower-cased encoding named by the XML declaration, 'utf-8' when none."""
-    head = F.decode(F.substring(content, 1, DECLARATION_PREFIX_BYTES), "ISO-8859-1")
+    # up to the end of the declaration, however long it is
+    head = F.decode(F.substring(content, F.lit(1), F.position(F.lit(b"?>"), content) + 1), "ISO-8859-1")
     found = F.nullif(F.regexp_extract(head, _DECLARED_ENCODING_RE, 1), F.lit(""))
     return F.coalesce(F.lower(found), F.lit("utf-8"))
 
@@ -95,17 +83,11 @@ def single_byte_text(content: Column, encoding: Column) -> Column:
     :func:`decoded_text`.
     """
     latin = F.decode(content, "ISO-8859-1")
-    result = None
+    page = None
     for name, codec in SINGLE_BYTE_CODECS.items():
-        if codec == "latin_1":
-            decoded = latin
-        elif codec == "ascii":
-            decoded = F.when(~latin.rlike(r"[\x{80}-\x{FF}]"), latin).otherwise(F.lit(REPLACEMENT_CHAR))
-        else:
-            src, dst = _upper_half_table(codec)
-            decoded = F.translate(latin, src, dst)
-        result = F.when(encoding == name, decoded) if result is None else result.when(encoding == name, decoded)
-    return result
+        characters = F.lit(_upper_half(codec))
+        page = F.when(encoding == name, characters) if page is None else page.when(encoding == name, characters)
+    return F.call_function("translate", latin, F.lit(_upper_half("latin_1")), page)
 
 
 def decoded_text(encoding: Column, utf8: Column, single_byte: Column) -> Column:

@@ -54,14 +54,14 @@ def spread(raw: DataFrame) -> DataFrame:
     """Spread rows over all cores before per-file work when the input has too few splits.
 
     Decoding and parsing are per file and CPU-bound. Large inputs arrive in
-    many splits and are left as they are; an input read in fewer splits than
+    many files and are left as they are; an input with fewer files than
     the cluster has cores (a small table of large blobs) is redistributed
     round-robin, which moves each blob once.
     """
     if raw.isStreaming:
         return raw
     cores = raw.sparkSession.sparkContext.defaultParallelism
-    return raw.repartition(cores) if raw.rdd.getNumPartitions() < cores else raw
+    return raw.repartition(cores) if len(raw.inputFiles()) < cores else raw
 
 
 def with_copy_order(raw: DataFrame) -> DataFrame:

@@ -48,3 +48,11 @@ def registry_by_document(registry: DataFrame) -> DataFrame:
         .select("name_key", "doc_day", "best.message_id", "best.doc_id", "best.doc_type",
                 "best.doc_date", "n_messages", "n_docs")
     )
+
+
+def ambiguous_documents(registry: DataFrame) -> DataFrame:
+    """Keys (normalised doc_name, UTC day) that name at least two documents, with their ids and names."""
+    return (registry.where("doc_date is not null and doc_name is not null")
+            .groupBy(text_key(F.col("doc_name")).alias("name_key"), utc_day(F.col("doc_date")).alias("doc_day"))
+            .agg(F.sort_array(F.collect_set("doc_id")).alias("doc_ids"), F.sort_array(F.collect_set("doc_name")).alias("doc_names"))
+            .where(F.size("doc_ids") >= 2))

@@ -76,7 +76,9 @@ def routed(files: DataFrame, registry: DataFrame, texts: Texts = Texts()) -> Dat
         "_message_key",
         F.when(joinable, F.col("canonical_id")).otherwise(F.concat(F.lit(NO_MATCH_PREFIX), F.col("path"))))
     registry_rows = registry_by_message(registry).select(
-        F.col("message_id").alias("_message_key"),
+        # computed after the aggregation, so that this side gets a shuffle of its own and
+        # adaptive execution may split a message that very many reports are about
+        F.concat(F.col("message_id"), F.lit("")).alias("_message_key"),
         F.col("doc_id").alias("_doc_id"), F.col("doc_type").alias("_doc_type"),
         F.col("doc_date").alias("_doc_date"), F.col("message_filename").alias("_message_filename"))
     m = keyed.join(registry_rows, "_message_key", "left").drop("_message_key")

@@ -46,9 +46,9 @@ def report_documents(rows: DataFrame) -> DataFrame:
     )
 
 
-# Report files written by one task: opening a file dominates the cost of a
-# report, so the rows are spread over enough tasks to keep every core busy.
-FILES_PER_TASK = 200
+# Opening a file dominates the cost of a report, so the rows are spread over all cores,
+# in a few tasks each to even out slow writes.
+TASKS_PER_CORE = 4
 
 XML_DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>\n'
 
@@ -96,19 +96,11 @@ def _file_writer(folder: str):
     return write
 
 
-def write_report_files(rows: DataFrame, folder: str) -> DataFrame:
-    """Write one statusReport XML file per row into ``folder``; (report_file, bytes) per file.
-
-    ``rows`` should be a staged (materialised) table: it is counted to size the
-    number of writing tasks.
-    """
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, -(-rows.count() // FILES_PER_TASK))
+def write_report_files(rows: DataFrame, folder: str) -> None:
+    """Write one statusReport XML file per row into ``folder``, under the name in ``report_file``."""
+    tasks = rows.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE
     docs = render_documents(rows).repartition(tasks, "report_file")
-    written = docs.mapInPandas(_file_writer(folder), WRITE_RESULT_SCHEMA)
-    staged = folder.rstrip("/") + "/_written"
-    written.write.mode("append").parquet(staged)
-    return spark.read.parquet(staged)
+    docs.mapInPandas(_file_writer(folder), WRITE_RESULT_SCHEMA).write.format("noop").mode("overwrite").save()
 
 
 def read_report_files(spark, folder: str) -> DataFrame:

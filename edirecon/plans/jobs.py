@@ -10,7 +10,8 @@ A run:
    the staged table, so a lost executor never re-parses files);
 3. appends every effect to its table under the run's id;
 4. appends the ledger rows of files handled without error;
-5. commits the run.
+5. commits the run;
+6. writes the outgoing report files of committed runs to the outbox.
 
 Effects of a run become visible only at step 5, so a run interrupted at any
 point can simply be started again. Files with an error stay pending and are
@@ -19,7 +20,6 @@ tried again by the next run, which records one more error row for them.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,10 @@ from edirecon.plans import export
 from edirecon.plans.warehouse import Warehouse, new_run_id
 
 
+# Commits under this name mark runs whose report files are in the outbox.
+DELIVERED = "delivered"
+
+
 @dataclass
 class JobInputs:
     """Input tables of one run. ``raw`` holds the landed file rows of the job."""
@@ -72,21 +76,20 @@ class ImportJob:
     job: str = ""
 
     def __init__(self, spark: SparkSession, warehouse: Warehouse, options: JobOptions = JobOptions(),
-                 outbox_dir: str | None = None):
+                 outbox_root: str | None = None):
         self.spark = spark
         self.warehouse = warehouse
         self.options = options
-        self.outbox_dir = outbox_dir
-        self._given_max: dict[int, int | None] = {}
+        self.outbox_root = warehouse.path("outbox_root") if outbox_root is None else outbox_root
+        self._given_max: tuple[DataFrame, int | None] | None = None
 
     def given_ledger_max(self, inputs: JobInputs) -> int | None:
         """Greatest batch id of the given ledger, read once per ledger."""
         if inputs.ledger is None:
             return None
-        key = id(inputs.ledger)
-        if key not in self._given_max:
-            self._given_max[key] = inputs.ledger.agg(F.max("batch_id")).first()[0]
-        return self._given_max[key]
+        if self._given_max is None or self._given_max[0] is not inputs.ledger:
+            self._given_max = inputs.ledger, inputs.ledger.agg(F.max("batch_id")).first()[0]
+        return self._given_max[1]
 
     # ---- to be provided by the jobs --------------------------------------
 
@@ -105,37 +108,36 @@ class ImportJob:
 
     # ---- run -------------------------------------------------------------
 
-    def retry_keys(self) -> DataFrame:
-        """File versions of this job that committed runs recorded with an error."""
-        return (self.warehouse.committed("ingest_errors").where(F.col("procedure_name") == self.job)
-                .select(*VERSION_KEY).distinct())
+    def waiting(self, inputs: JobInputs, ledger: DataFrame, run_id: str) -> DataFrame:
+        """Raw rows of the file versions that no run has handled, however old they are.
+
+        The keys alone are compared with the ledger and written; the files' content is
+        read only for those, and shuffled only if they are too many to broadcast.
+        """
+        keys = self.select_raw(inputs.raw, inputs.folders).select(*VERSION_KEY).distinct()
+        table = self.warehouse.path(f"_waiting/{run_id}")
+        pending(keys, ledger).write.mode("errorifexists").parquet(table)
+        return inputs.raw.join(self.spark.read.schema(keys.schema).parquet(table), VERSION_KEY, "left_semi")
 
-    def plan(self, inputs: JobInputs, since: dt.datetime | None = None, run_id: str | None = None,
-             stream_id: str | None = None, epoch: int | None = None, small_input: bool = False) -> RunPlan:
+    def plan(self, inputs: JobInputs, run_id: str | None = None, stream_id: str | None = None,
+             epoch: int | None = None, small_input: bool = False, incremental: bool = False) -> RunPlan:
         """Select pending files, route them and stage the routed rows of the run.
 
-        With ``since``, only files landed from ``since`` on and files that
-        earlier runs recorded with an error are read: the time condition is
-        pushed to the scan, the retries are a semi-join with their few keys,
-        and the ledger is cut the same way, so an incremental run does not
-        parse or compare the whole history. With ``small_input`` (a stream's
-        micro-batch), the ledger is first cut to the versions in the input: a
-        semi-join whose small side Spark can broadcast into a scan of the
-        ledger, so the ledger is not shuffled for every micro-batch.
+        An ``incremental`` run expects few pending files among many landed ones and
+        finds them first (see ``waiting``), so it parses only those. With
+        ``small_input`` (a stream's micro-batch), the ledger is first cut to the
+        versions in the input: a semi-join whose small side Spark can broadcast into a
+        scan of the ledger, so the ledger is not shuffled for every micro-batch.
         """
         run_id = run_id or new_run_id(self.job)
         batch_id = self.warehouse.next_batch_id(self.given_ledger_max(inputs))
-        raw, ledger = inputs.raw, self.warehouse.ledger(inputs.ledger)
-        if since is not None:
-            retries = self.retry_keys()
-            recent = F.col("modification_time") >= F.lit(since)
-            raw = raw.where(recent).unionByName(
-                raw.where(~recent).join(retries, VERSION_KEY, "left_semi"))
-            ledger = ledger.where(recent).unionByName(
-                ledger.where(~recent).join(retries, VERSION_KEY, "left_semi"))
-        if small_input:
-            ledger = ledger.join(raw.select(*VERSION_KEY).distinct(), VERSION_KEY, "left_semi")
-        files = pending(self.files(replace(inputs, raw=raw)), ledger)
+        ledger = self.warehouse.ledger(inputs.ledger)
+        if incremental:
+            files = self.files(replace(inputs, raw=self.waiting(inputs, ledger, run_id)))
+        else:
+            if small_input:
+                ledger = ledger.join(inputs.raw.select(*VERSION_KEY).distinct(), VERSION_KEY, "left_semi")
+            files = pending(self.files(inputs), ledger)
         routes = self.route(files, inputs)
         staging = self.warehouse.path(f"_staging/{run_id}")
         routes.write.mode("errorifexists").parquet(staging)
@@ -147,8 +149,6 @@ class ImportJob:
         frames = self.effects(plan.routes, inputs)
         for name in tables or list(frames):
             df = frames[name].withColumn("batch_id", F.lit(plan.batch_id).cast("long"))
-            if name == "status_reports" and self.outbox_dir:
-                export.write_report_files(df, f"{self.outbox_dir}/{plan.run_id}")
             self.warehouse.append(name, df, plan.run_id)
             plan.written.append(name)
 
@@ -161,12 +161,16 @@ class ImportJob:
     def commit(self, plan: RunPlan) -> None:
         self.warehouse.commit(plan.run_id, self.job, plan.batch_id, plan.stream_id, plan.epoch)
 
-    def run(self, inputs: JobInputs, since: dt.datetime | None = None) -> RunResult:
-        """Plan, write every effect, write the ledger, commit."""
-        plan = self.plan(inputs, since)
+    def deliver(self, folders: Folders) -> None:
+        """Do what a committed run still owes outside the warehouse; safe to repeat."""
+
+    def run(self, inputs: JobInputs, incremental: bool = False) -> RunResult:
+        """Plan, write every effect, write the ledger, commit, deliver."""
+        plan = self.plan(inputs, incremental=incremental)
         self.write_effects(plan, inputs)
         self.write_ledger(plan)
         self.commit(plan)
+        self.deliver(inputs.folders)
         return RunResult(plan.run_id, plan.batch_id, self.run_outcomes(plan.run_id))
 
     def run_outcomes(self, run_id: str) -> DataFrame:
@@ -179,6 +183,30 @@ class OrderResponseJob(ImportJob):
 
     job = C.ORDER_RESPONSES
 
+    def outbox(self, folders: Folders) -> str:
+        """Folder of outgoing reports: the configured outbox below ``outbox_root``.
+
+        With an empty root it is the configured folder itself.
+        """
+        return f"{self.outbox_root}/{folders.outbox_dir.lstrip('/')}" if self.outbox_root else folders.outbox_dir
+
+    def deliver(self, folders: Folders) -> None:
+        """Write the report files of committed runs to the outbox.
+
+        A file's name depends only on the response it answers, and a run is marked once
+        its files are written. A stop in between is made good by the next run,
+        which writes the same files again under the same names.
+        """
+        commits = self.warehouse.commits()
+        owed = (commits.where(F.col("job") == self.job).select("run_id")
+                .exceptAll(commits.where(F.col("job") == DELIVERED).select("run_id")))
+        runs = [row.run_id for row in owed.collect()]
+        if runs:
+            rows = self.warehouse.raw("status_reports").where(F.col("run_id").isin(runs))
+            export.write_report_files(rows, self.outbox(folders))
+        for run_id in runs:
+            self.warehouse.commit(run_id, DELIVERED, 0)
+
     def select_raw(self, raw: DataFrame, folders: Folders) -> DataFrame:
         return select_inbox_files(raw, folders)
 
@@ -244,8 +272,3 @@ class StatusReportJob(ImportJob):
                 F.lit(self.job).alias("job"), "path", "modification_time", "file_name", "outcome", "message_id",
                 "doc_id", "doc_type", F.lit(None).cast("int").alias("new_state"), "status_text", "status_time"),
         }
-
-
-def default_since(ledger: DataFrame, job: str) -> dt.datetime | None:
-    """Start of the next incremental run: when the job's last recorded run finished."""
-    return ledger.where(F.col("job") == job).agg(F.max("handled_at")).first()[0]

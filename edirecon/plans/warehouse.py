@@ -95,6 +95,10 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def exists(self) -> bool:
+        """Whether anything was written below the root."""
+        return self._exists(self.root)
+
     def _exists(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(path)

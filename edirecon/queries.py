@@ -7,6 +7,7 @@ functions only wire tables into the operators; all logic lives in
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from dataclasses import replace
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edirecon import config as C
-from edirecon.operators import analytics, landed, retire, state
+from edirecon.operators import analytics, audit, landed, retire, state
 from edirecon.operators import order_responses as orr
 from edirecon.operators import registry as reg
 from edirecon.operators import status_reports as srp
@@ -89,6 +90,34 @@ def registry_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.registry_by_document(Tables(spark, data_dir).registry).drop("doc_date")
 
 
+def ambiguous_document_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document keys that name several documents, branch registries included."""
+    t = Tables(spark, data_dir)
+    return reg.ambiguous_documents(t.registry.unionByName(t.table("branch_messages")))
+
+
+# ---- housekeeping ------------------------------------------------------------
+
+def folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files whose place in the folders does not agree with landing and ledger."""
+    t = Tables(spark, data_dir)
+    return audit.folder_audit(landed.inbox_listing(t.folder_listing, t.folders),
+                              landed.candidate_files(t.response_files, t.report_files, t.folders), t.handled_files)
+
+
+def outbox_dispatch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report files of committed runs that still have to be sent."""
+    t = Tables(spark, data_dir)
+    return audit.files_to_send(t.table("outgoing_reports"), t.table("outbox_transfers"), t.handled_files)
+
+
+def stalled_documents(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc),
+                      max_age: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
+    """Sent orders without an answer whose latest news is older than ``max_age``."""
+    t = Tables(spark, data_dir)
+    return audit.stalled_orders(t.registry, _order_routes(t), doc_status_latest(spark, data_dir), as_of - max_age)
+
+
 # ---- order responses -------------------------------------------------------
 
 def ordrsp_shred(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,7 +358,7 @@ def report_inputs(t: Tables) -> jobs.JobInputs:
 
 def order_job(spark: SparkSession, warehouse: Warehouse | None = None) -> jobs.OrderResponseJob:
     warehouse = warehouse or Warehouse.fresh(spark, "order-responses")
-    return jobs.OrderResponseJob(spark, warehouse, outbox_dir=warehouse.path("outbox"))
+    return jobs.OrderResponseJob(spark, warehouse)
 
 
 def report_job(spark: SparkSession, warehouse: Warehouse | None = None) -> jobs.StatusReportJob:
@@ -348,18 +377,16 @@ def import_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_job(spark).run(report_inputs(t)).outcomes.select(*REPORT_OUTCOME_COLUMNS)
 
 
-def import_order_responses_incremental(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
-    """Run the order-response job on files landed since the last recorded run (and retries)."""
+def import_order_responses_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the order-response job on the files that no earlier run handled, late and old ones included."""
     t = Tables(spark, data_dir)
-    since = since or jobs.default_since(t.handled_files, C.ORDER_RESPONSES)
-    return order_job(spark).run(order_inputs(t), since=since).outcomes.select(*ORDER_OUTCOME_COLUMNS)
+    return order_job(spark).run(order_inputs(t), incremental=True).outcomes.select(*ORDER_OUTCOME_COLUMNS)
 
 
-def import_status_reports_incremental(spark: SparkSession, data_dir: str, since=None) -> DataFrame:
-    """Run the status-report job on files landed since the last recorded run (and retries)."""
+def import_status_reports_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the status-report job on the files that no earlier run handled, late and old ones included."""
     t = Tables(spark, data_dir)
-    since = since or jobs.default_since(t.handled_files, C.STATUS_REPORTS)
-    return report_job(spark).run(report_inputs(t), since=since).outcomes.select(*REPORT_OUTCOME_COLUMNS)
+    return report_job(spark).run(report_inputs(t), incremental=True).outcomes.select(*REPORT_OUTCOME_COLUMNS)
 
 
 # ---- streams ------------------------------------------------------------------

@@ -57,7 +57,13 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("handled_at", T.TimestampType()),
 ])
 
+OUTGOING_REPORT_SCHEMA = "path string, batch_id bigint, response_path string, response_modification_time timestamp, written_at timestamp"
+TRANSFER_SCHEMA = "path string, attempted_at timestamp, result string"
+
 SCHEMAS = {
+    "branch_messages": REGISTRY_SCHEMA,
+    "outgoing_reports": OUTGOING_REPORT_SCHEMA,
+    "outbox_transfers": TRANSFER_SCHEMA,
     "response_files": RAW_FILE_SCHEMA,
     "report_files": RAW_FILE_SCHEMA,
     "outbound_messages": REGISTRY_SCHEMA,

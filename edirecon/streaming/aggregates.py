@@ -21,10 +21,14 @@ from edirecon.config import Folders
 from edirecon.functions.values import utc_hour
 from edirecon.operators.analytics import parsed_first_items
 from edirecon.operators.landed import select_report_files
+from edirecon.plans.warehouse import Warehouse
 from edirecon.streaming.jobs import once_per_version
 from edirecon.operators.status_reports import classify_report_files, first_item_rows
 
 
+CHANGELOG = "hour timestamp, description string, reports bigint, epoch bigint"
+
+
 def hourly_counts_query(raw: DataFrame, folders: Folders) -> DataFrame:
     """Streaming (hour, description, reports) over a stream of raw report rows."""
     versions = once_per_version(select_report_files(raw, folders))
@@ -47,6 +51,8 @@ def start_hourly_counts(raw: DataFrame, folders: Folders, table: str, checkpoint
 
 def current_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current counts from the changelog: per group the row of its greatest epoch."""
-    changes = spark.read.parquet(table)
+    changes = spark.createDataFrame([], CHANGELOG)
+    if Warehouse(spark, table).exists():
+        changes = spark.read.schema(CHANGELOG).parquet(table)
     return (changes.groupBy("hour", "description")
             .agg(F.max_by("reports", "epoch").alias("reports")))

@@ -76,6 +76,7 @@ class JobStream:
     def process_batch(self, batch: DataFrame, epoch: int) -> None:
         warehouse = self.job.warehouse
         if warehouse.is_committed(self.stream_id, epoch):
+            self.job.deliver(self.inputs.folders)
             return
         inputs = replace(self.inputs, raw=batch)
         plan = self.job.plan(inputs, run_id=new_run_id(f"{self.stream_id}-e{epoch}"),
@@ -83,6 +84,7 @@ class JobStream:
         self.job.write_effects(plan, inputs)
         self.job.write_ledger(plan)
         self.job.commit(plan)
+        self.job.deliver(self.inputs.folders)
 
     def start(self, raw: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the stream over ``raw`` (a streaming DataFrame of raw file rows)."""

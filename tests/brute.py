@@ -22,7 +22,7 @@ GUID_RE = re.compile(r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{
 CODECS = {"utf-8": "utf-8", "utf8": "utf-8", "windows-1251": "cp1251", "cp1251": "cp1251",
           "windows-1252": "cp1252", "cp1252": "cp1252", "koi8-r": "koi8_r", "iso-8859-5": "iso8859_5",
           "cp866": "cp866", "iso-8859-1": "latin_1", "latin1": "latin_1", "us-ascii": "ascii",
-          "ascii": "ascii"}
+          "ascii": "ascii", "windows-1250": "cp1250", "iso-8859-2": "iso8859_2"}
 
 
 def read_rows(path: str) -> list[dict]:
@@ -30,7 +30,7 @@ def read_rows(path: str) -> list[dict]:
 
 
 def encoding_of(content: bytes) -> str:
-    m = DECL_RE.match(content[:256])
+    m = DECL_RE.match(content)
     return m.group(1).decode("ascii").lower() if m else "utf-8"
 
 

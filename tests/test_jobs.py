@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -169,30 +170,41 @@ def test_stream_views_equal_batch_views(spark, data_dir, stream_name, batch_name
     assert spark_rows(streamed) == spark_rows(batch)
 
 
-def test_incremental_runs_add_up_to_one_full_run(spark, data_dir, scratch_dir):
-
-
+@pytest.mark.parametrize("job_class, raw_name, make_inputs", [
+    (OrderResponseJob, "response_files", Q.order_inputs), (StatusReportJob, "report_files", Q.report_inputs)])
+def test_incremental_runs_with_late_files_add_up_to_one_full_run(spark, data_dir, scratch_dir, job_class, raw_name, make_inputs):
+    t = Tables(spark, data_dir)
+    inputs = make_inputs(t)
+    full = job_class(spark, Warehouse(spark, scratch_dir + "/full")).run(inputs).outcomes
+    job = job_class(spark, Warehouse(spark, scratch_dir + "/inc"))
+    raw = getattr(t, raw_name)
+    # a tenth of the files, of any age, lands only after two runs
+    late = F.pmod(F.xxhash64("path"), F.lit(10)) == 0
+    half = F.col("modification_time") < F.lit("2026-05-20")
+    rows = []
+    for landed in (raw.where(~late & half), raw.where(~late), raw):
+        rows += job.run(replace(inputs, raw=landed), incremental=True).outcomes.distinct().collect()
+    assert {tuple(r) for r in rows} == {tuple(r) for r in full.collect()}
+    errors = ["MALFORMED_XML", "ROOT_MISMATCH", "BAD_DATE", "DOC_NOT_FOUND", "BAD_GUID"]
+    ledger = job.warehouse.committed("ledger").select("path", "modification_time")
+    assert spark_rows(ledger) == spark_rows(full.where(~F.col("outcome").isin(errors)).select("path", "modification_time"))
+
+
+def test_each_report_is_in_the_outbox_once_after_any_stop(spark, data_dir, scratch_dir):
     t = Tables(spark, data_dir)
     inputs = Q.order_inputs(t)
-    full = OrderResponseJob(spark, Warehouse(spark, scratch_dir + "/full")).run(inputs).outcomes
-    wh = Warehouse(spark, scratch_dir + "/inc")
-    job = OrderResponseJob(spark, wh)
-    times = sorted(r.modification_time for r in full.select("modification_time").collect())
-    firsts = [times[0], times[len(times) // 3], times[2 * len(times) // 3]]
-    seen = []
-    for i, since in enumerate(firsts):
-        rows = job.run(inputs, since=since).outcomes.collect()
-        # only files from `since` on, plus retries of files that failed before
-        for r in rows:
-            assert r.modification_time >= since or (r.path, r.modification_time) in {
-                (s.path, s.modification_time) for s in seen if s.outcome in ("MALFORMED_XML", "ROOT_MISMATCH",
-                                                                             "BAD_DATE", "DOC_NOT_FOUND")}
-        seen.extend(rows)
-    ledger = wh.committed("ledger").select("path", "modification_time")
-    full_ledger = full.where(~F.col("outcome").isin("MALFORMED_XML", "ROOT_MISMATCH", "BAD_DATE",
-                                                    "DOC_NOT_FOUND")).select("path", "modification_time")
-    assert spark_rows(ledger) == spark_rows(full_ledger)
-
+    job = OrderResponseJob(spark, Warehouse(spark, scratch_dir))
+    stopped_early = job.plan(inputs)
+    job.write_effects(stopped_early, inputs)
+    outbox = job.outbox(t.folders)
+    assert outbox.endswith(t.folders.outbox_dir) and not os.path.exists(outbox)
+    stopped_late = job.plan(inputs)
+    job.write_effects(stopped_late, inputs)
+    job.write_ledger(stopped_late)
+    job.commit(stopped_late)
+    job.run(inputs)
+    expected = sorted(r.report_file for r in job.warehouse.committed("status_reports").select("report_file").collect())
+    assert expected and sorted(n for n in os.listdir(outbox) if not n.startswith(".")) == expected
 
 
 def test_published_snapshots_are_stable(spark, data_dir, scratch_dir):
