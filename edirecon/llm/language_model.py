@@ -172,7 +172,7 @@ def fit(byte_strings: DataFrame, contexts: int = CONTEXTS) -> ByteModel:
     for depth in range(DEPTH + 1):
         own = table[table["depth"] == depth]
         codes, at = np.unique(own["context"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
-        following_bytes = np.zeros((max(len(codes), depth == 0), 256), dtype=np.float32)
+        following_bytes = np.zeros((max(len(codes), int(depth == 0)), 256), dtype=np.float32)
         following_bytes[at, own["next"].to_numpy(np.int64)] = own["n"]
         counts.append((codes if len(codes) or depth else np.zeros(1, np.uint64), following_bytes))
     return weighted(counts)
