@@ -88,7 +88,7 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
 
 def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Zeros and ones at the 255 binary decisions of a byte, from counts of the 256 byte values."""
-    sides = [counts.reshape(len(counts), 1 << level, 2, -1).sum(axis=3) for level in range(8)]
+    sides = [counts.reshape(len(counts), 1 << level, 2, 128 >> level).sum(axis=3) for level in range(8)]
     return tuple(np.concatenate([side[:, :, bit] for side in sides], axis=1) for bit in (0, 1))
 
 
@@ -154,7 +154,7 @@ def weighted(counts: list[tuple[np.ndarray, np.ndarray]]) -> ByteModel:
         logs = np.zeros((len(own), 1), dtype=np.float32)
         for level in range(8):
             p = final[:, (1 << level) - 1:(2 << level) - 1]
-            logs = (logs[:, :, None] + np.log10(np.stack([1 - p, p], axis=2))).reshape(len(own), -1)
+            logs = (logs[:, :, None] + np.log10(np.stack([1 - p, p], axis=2))).reshape(len(own), 2 << level)
         tables.append(logs)
     return ByteModel([codes for codes, _ in counts[1:]], np.concatenate(tables))
 
