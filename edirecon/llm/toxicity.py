@@ -43,8 +43,12 @@ SHAPES = [(a, b) for a in (1, 2, 3) for b in (2, 3, 4) if a < b]
 SCORES = "doc_id bigint, score double"
 
 
-def subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Word number, code and weight of every gapped three-byte subsequence of the given words."""
+def subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                 known: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Word number, code and weight of every gapped three-byte subsequence of the given words.
+
+    With ``known``, a table over all codes, only of those it marks.
+    """
     lengths = ends - starts
     word = np.repeat(np.arange(len(starts)), lengths)
     at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(len(word))
@@ -52,10 +56,13 @@ def subsequences(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     padded = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.int32)
     found = []
     for second, third in SHAPES:
-        fits = left > third
+        fits = np.flatnonzero(left > third)
         i = at[fits]
         code = (padded[i] << 16) | (padded[i + second] << 8) | padded[i + third]
-        found.append((word[fits], code, np.full(len(i), GAP_WEIGHT ** (third - 2))))
+        if known is not None:
+            marked = np.flatnonzero(known[code])
+            fits, code = fits[marked], code[marked]
+        found.append((word[fits], code, np.full(len(fits), GAP_WEIGHT ** (third - 2))))
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
@@ -71,6 +78,9 @@ class Landmarks:
 
     words: list[str]
     codes: np.ndarray = field(init=False)
+    first: np.ndarray = field(init=False)
+    count: np.ndarray = field(init=False)
+    greatest: np.ndarray = field(init=False)
     owner: np.ndarray = field(init=False)
     weight: np.ndarray = field(init=False)
     known: np.ndarray = field(init=False)
@@ -78,33 +88,37 @@ class Landmarks:
     def __post_init__(self):
         data, starts = flat([w.encode() for w in self.words])
         word, code, weight = subsequences(data, starts[:-1], starts[1:] - 1)
-        order = np.argsort(code, kind="stable")
-        self.codes, self.owner = code[order], word[order]
-        self.weight = (weight / norms(word, code, weight, len(self.words))[word])[order]
+        # one entry per word and code, so that the greatest weight of a code bounds what it can add
+        cells, at = np.unique((code.astype(np.int64) << 32) | word, return_inverse=True)
+        self.owner = cells & 0xFFFFFFFF
+        self.weight = np.bincount(at, weight) / norms(word, code, weight, len(self.words))[self.owner]
+        self.codes, self.first, self.count = np.unique(cells >> 32, return_index=True, return_counts=True)
+        self.greatest = np.maximum.reduceat(self.weight, self.first)
         self.known = np.zeros(1 << 24, dtype=bool)
         self.known[self.codes] = True
 
-    def similarity(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Kernel value (0 to 1) of each word (row) with each landmark (column); small values become 0."""
-        word, code, weight = subsequences(data, starts, ends)
+    def similar(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words close to any landmark, and their kernel values (0 to 1) with each; small values become 0."""
         # without the cross terms of repeated subsequences, so at most the true length
-        shortest = np.sqrt(np.maximum(np.bincount(word, weight ** 2, len(starts)), 1e-12))
-        common = np.flatnonzero(self.known[code])
-        own, weights = word[common], weight[common]
-        low = np.searchsorted(self.codes, code[common], "left")
-        count = np.searchsorted(self.codes, code[common], "right") - low
-        match = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        shortest = np.sqrt(sum(np.maximum(ends - starts - third, 0) * GAP_WEIGHT ** (2 * third - 4) for _, third in SHAPES) + 1e-12)
+        own, code, weights = subsequences(data, starts, ends, self.known)
+        entry = np.searchsorted(self.codes, code)
+        # most words share too little with all landmarks together to be close to one
+        most = np.bincount(own, weights * self.greatest[entry], len(starts))
+        likely = np.flatnonzero(most >= LEAST_SIMILAR * shortest)
+        row = np.full(len(starts), -1)
+        row[likely] = np.arange(len(likely))
+        left = row[own] >= 0
+        own, weights, entry = row[own[left]], weights[left], entry[left]
+        count = self.count[entry]
+        match = np.repeat(self.first[entry] - np.cumsum(count) + count, count) + np.arange(count.sum())
         cell = np.repeat(own, count) * len(self.words) + self.owner[match]
-        total = np.bincount(cell, np.repeat(weights, count) * self.weight[match], len(starts) * len(self.words))
-        total = total.reshape(len(starts), -1)
-        close = np.flatnonzero((total >= LEAST_SIMILAR * shortest[:, None]).any(axis=1))
-        result = np.zeros_like(total)
-        if len(close):
-            chosen = np.isin(word, close)
-            exact = norms(word[chosen], code[chosen], weight[chosen], len(starts))
-            result[close] = np.minimum(total[close] / exact[close, None], 1)
-            result[result < LEAST_SIMILAR] = 0
-        return result ** SHARPNESS
+        total = np.bincount(cell, np.repeat(weights, count) * self.weight[match], len(likely) * len(self.words))
+        length = norms(*subsequences(data, starts[likely], ends[likely]), len(likely))
+        values = np.minimum(total.reshape(len(likely), len(self.words)) / length[:, None], 1)
+        values[values < LEAST_SIMILAR] = 0
+        close = np.flatnonzero(values.any(axis=1))
+        return likely[close], values[close] ** SHARPNESS
 
 
 def trimmed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,10 +141,9 @@ def text_features(texts: list[bytes], landmarks: Landmarks) -> np.ndarray:
         near, rows = np.full(len(first), -1), []
         for i in range(0, len(first), 20_000):
             own = first[i:i + 20_000]
-            similar = landmarks.similarity(data, starts[own], ends[own])
-            close = np.flatnonzero(similar.any(axis=1))
+            close, values = landmarks.similar(data, starts[own], ends[own])
             near[i + close] = np.arange(len(close)) + sum(map(len, rows))
-            rows.append(similar[close])
+            rows.append(values)
         rows = np.concatenate(rows) if rows else np.zeros((0, len(landmarks.words)))
         hit = np.flatnonzero(near[word] >= 0) if len(word) else np.zeros(0, dtype=np.int64)
         text = np.searchsorted(bounds, starts[hit], "right") - 1
@@ -235,7 +248,7 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Toxi
     table = training.mapInPandas(features, "toxic int, features array<double>").toPandas()
     toxic = table["toxic"].to_numpy() == 1
     data, starts = flat([w.encode() for w in words])
-    among = Landmarks(words).similarity(data, starts[:-1], starts[1:] - 1)
+    _, among = Landmarks(words).similar(data, starts[:-1], starts[1:] - 1)
     values, vectors = np.linalg.eigh((among + among.T) / 2 + 1e-3 * np.eye(size))
     root = vectors / np.sqrt(np.maximum(values, 1e-2)) @ vectors.T
     mapped = np.stack(table["features"]) @ root
