@@ -41,6 +41,14 @@ STATUS_REPORT_SCHEMA = (
     f"{CORRUPT_COLUMN} string"
 )
 
+# Lines of an order response; parsed apart, since few queries need them and they are most of a file.
+ORDER_LINES_SCHEMA = (
+    "orderResponse array<struct<lineItems: array<struct<lineItem: array<struct<"
+    "gtin: array<string>, internalBuyerCode: array<string>, "
+    "orderedQuantity: array<struct<_VALUE: string>>, confirmedQuantity: array<struct<_VALUE: string>>>>>>>>, "
+    f"{CORRUPT_COLUMN} string"
+)
+
 # Minimal schema used only to test well-formedness of any document.
 WELL_FORMED_SCHEMA = f"{CORRUPT_COLUMN} string"
 
@@ -49,6 +57,10 @@ def parse_order_response(text: Column) -> Column:
     return F.from_xml(text, ORDER_RESPONSE_SCHEMA, XML_OPTIONS)
 
 
+def parse_order_lines(text: Column) -> Column:
+    return F.from_xml(text, ORDER_LINES_SCHEMA, XML_OPTIONS)
+
+
 def parse_status_report(text: Column) -> Column:
     return F.from_xml(text, STATUS_REPORT_SCHEMA, XML_OPTIONS)
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edirecon import config as C
-from edirecon.operators import analytics, audit, landed, retire, state
+from edirecon.operators import analytics, audit, landed, order_lines, retire, state
 from edirecon.operators import order_responses as orr
 from edirecon.operators import registry as reg
 from edirecon.operators import status_reports as srp
@@ -307,6 +307,11 @@ def document_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                                              state.doc_status_latest(events), request_state)
 
 
+def order_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the latest response to each order whose confirmed quantity is not the ordered one."""
+    return order_lines.line_changes(_materialised(_order_routes(Tables(spark, data_dir))))
+
+
 def unknown_report_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.unknown_report_messages(srp.lookup_rows(_report_routes(Tables(spark, data_dir))))
 

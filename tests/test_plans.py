@@ -43,3 +43,23 @@ def test_folder_prefix_and_columns_reach_the_scan(spark, data_dir):
     assert f"StringStartsWith(path,{inbox}/)" in text
     scans = [line for line in text.splitlines() if "FileScan parquet" in line and "response_files" in line]
     assert scans and all("length" not in line.split("ReadSchema")[-1] for line in scans)
+
+
+def test_a_message_with_very_many_reports_is_split_over_tasks(spark):
+    from conftest import data_root
+
+    # small thresholds stand for large data; merged small partitions would leave nothing to split
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10KB",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10KB"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        df = Q.report_lookup(spark, os.path.join(data_root(), "sf0.01"))
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
