@@ -403,19 +403,17 @@ def _run_streams(spark: SparkSession, t: Tables, warehouse: Warehouse, which: tu
     With ``with_ledger`` the given ledger of handled files is respected, as by
     the jobs; without it every landed file is processed, as by the views.
     """
-    started = []
+    # one after the other: a run takes the batch id after the last committed one
     if "order_responses" in which:
         inputs = order_inputs(t) if with_ledger else replace(order_inputs(t), ledger=None)
         stream = streams.JobStream(order_job(spark, warehouse), inputs, "order_responses")
-        started.append(stream.start(streams.raw_stream(spark, table_path(t.base_dir, "response_files")),
-                                    warehouse.path("_checkpoints/order_responses")))
+        streams.run_to_end(stream.start(streams.raw_stream(spark, table_path(t.base_dir, "response_files")),
+                                        warehouse.path("_checkpoints/order_responses")))
     if "status_reports" in which:
         inputs = report_inputs(t) if with_ledger else replace(report_inputs(t), ledger=None)
         stream = streams.JobStream(report_job(spark, warehouse), inputs, "status_reports")
-        started.append(stream.start(streams.raw_stream(spark, table_path(t.base_dir, "report_files")),
-                                    warehouse.path("_checkpoints/status_reports")))
-    for query in started:
-        streams.run_to_end(query)
+        streams.run_to_end(stream.start(streams.raw_stream(spark, table_path(t.base_dir, "report_files")),
+                                        warehouse.path("_checkpoints/status_reports")))
 
 
 def _streamed(spark: SparkSession, data_dir: str, which: tuple[str, ...],

@@ -199,3 +199,12 @@ def test_report_routing(spark, report_files):
     outbound = srp.acknowledged_outbound(srp.routed(report_files, registry)).collect()
     assert [(o.message_filename, o.message_id) for o in outbound] == [
         ("C:\\out\\o.xml", "0a1b2c3d-0000-4000-8000-00000000000f")]
+
+
+def test_joined_files_keep_a_declaration_per_message(spark):
+    """The two messages are made up for the test."""
+    message_text = '<?xml version="1.0" encoding="utf-8"?>\n<eDIMessage><orderResponse status="{}"/></eDIMessage>\n'.format
+    files = spark.createDataFrame([("p", 1, False, True, "Accepted", message_text("Accepted") + message_text("Rejected"))],
+                                  "path string, modification_time int, malformed boolean, is_message boolean, msg_status string, text string")
+    row = analytics.multi_message_fragments(files).first()
+    assert (row.messages, row.first_status, row.ignored_statuses) == (2, "Accepted", ["Rejected"])

@@ -223,3 +223,12 @@ def test_published_snapshots_are_stable(spark, data_dir, scratch_dir):
                                                                   wh.committed("store_request_events")))
     assert spark_rows(wh.current("store_request_current")) == first
     assert len(first) == t.store_requests.count()
+
+
+def test_streams_of_both_jobs_never_share_a_batch_id(spark):
+    from conftest import data_root
+
+    _, warehouse = Q._streamed(spark, os.path.join(data_root(), "sf0.001"), ("order_responses", "status_reports"))
+    rows = warehouse.commits().where("job != 'delivered'").select("job", "batch_id").collect()
+    assert {r.job for r in rows} == {"order_responses", "status_reports"}
+    assert len({r.batch_id for r in rows}) == len(rows)
