@@ -143,9 +143,10 @@ def sliced(block: Block, keys: np.ndarray, zones: np.ndarray | None, ids: np.nda
         low = int(ids[a:b].min())
         offsets = ids[a:b] - low
         own = offsets.astype(np.uint32) if offsets.max() < 1 << 32 else offsets
-        # within its slice a bucket is told by 32 bits; the one-by-one step keeps all 64
+        # 32 bits tell the buckets of a slice: two that fall together are only refined further. Equal zones are
+        # settled for good, so zones keep all 64 bits.
         own_keys = (keys[a:b] << np.uint64(bits) >> np.uint64(32)).astype(np.uint32) if zones is not None else keys[a:b]
-        own_zones = (zones[a:b] >> np.uint64(32)).astype(np.uint32).tobytes() if zones is not None else b""
+        own_zones = zones[a:b].tobytes() if zones is not None else b""
         yield int(numbers[a]), block.part, block.number, own.tobytes(), low, own_keys.tobytes(), own_zones
 
 
@@ -154,24 +155,29 @@ def answer(group: pd.DataFrame, step: int) -> pd.DataFrame:
     parts = []
     for row in group.itertuples():
         keys = np.frombuffer(row.keys, dtype=np.uint64 if step else np.uint32)
-        zones = np.frombuffer(row.zones, dtype=np.uint32) if not step else np.zeros(len(keys), np.uint32)
+        zones = np.frombuffer(row.zones, dtype=np.uint64) if not step else np.zeros(len(keys), np.uint8)
         ids = np.frombuffer(row.ids, dtype=np.uint32 if len(row.ids) == 4 * len(keys) else np.int64).astype(np.int64) + row.low
         parts.append((keys, zones, ids))
+    cuts = np.cumsum([0, *(len(p[0]) for p in parts)])
     keys, zones, ids = (np.concatenate(x) for x in zip(*parts))
+    del parts
     order = np.lexsort((ids, zones, keys))
-    key, zone, own = keys[order], zones[order], ids[order]
-    new_key = np.concatenate([[True], key[1:] != key[:-1]])
-    new_zone = new_key | np.concatenate([[True], zone[1:] != zone[:-1]])
+    keys = keys[order]
+    new_key = np.concatenate([[True], keys[1:] != keys[:-1]])
+    del keys
+    zones = zones[order]
+    new_zone = new_key | np.concatenate([[True], zones[1:] != zones[:-1]])
+    del zones
+    ids = ids[order]
     key_at, zone_at = np.flatnonzero(new_key), np.flatnonzero(new_zone)
-    in_key, in_zone = np.cumsum(new_key) - 1, np.cumsum(new_zone) - 1
-    settled = own[zone_at][in_zone] < own
+    settled = np.repeat(ids[zone_at], np.diff(zone_at, append=len(ids))) < ids
     found = settled.astype(np.uint8) * SETTLED
     if not step:
-        several = (np.minimum.reduceat(own, key_at) < np.maximum.reduceat(own, key_at))[in_key]
-        found[~settled & several & (np.bincount(in_key[zone_at]) > 1)[in_key]] = OPEN
+        several = ((np.minimum.reduceat(ids, key_at) < np.maximum.reduceat(ids, key_at))
+                   & (np.add.reduceat(new_zone, key_at, dtype=np.int64) > 1))
+        found[~settled & np.repeat(several, np.diff(key_at, append=len(ids)))] = OPEN
     answers = np.empty_like(found)
     answers[order] = found
-    cuts = np.cumsum([0, *(len(p[0]) for p in parts)])
     return pd.DataFrame({"part": group["part"], "block": group["block"], "step": step, "slice": group["slice"],
                          "answers": [answers[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]})
 

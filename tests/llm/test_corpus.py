@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 import xxhash
@@ -113,6 +114,21 @@ def test_repeated_strings(docs, texts):
         assert got[doc] == (len(data), sum(gone), len(re.findall(b"\x01+", gone)), hashlib.sha256(kept).hexdigest())
 
 
+def test_zones_that_share_half_their_hash_stay_open():
+    import numpy as np
+    import pandas as pd
+
+    def row(number, zone):
+        block = SimpleNamespace(part=0, number=number)
+        keys, zones = np.array([7 << 40], dtype=np.uint64), np.array([zone], dtype=np.uint64)
+        return next(repeated_strings.sliced(block, keys, zones, np.array([number]), 1))
+
+    columns = [field.split()[0] for field in repeated_strings.ENTRIES.split(", ")]
+    zones = [(9 << 32) + 1, (9 << 32) + 2, (9 << 32) + 1]
+    found = repeated_strings.answer(pd.DataFrame([row(i, zone) for i, zone in enumerate(zones)], columns=columns), 0)
+    assert [a[0] for a in found["answers"]] == [repeated_strings.OPEN, repeated_strings.OPEN, repeated_strings.SETTLED]
+
+
 def test_exact_duplicates_and_a_second_batch(spark, docs, texts):
     index = exact_dedup.DigestIndex.fresh(spark, buckets=4)
     got = {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in exact_dedup.deduplicate(docs, index).collect()}
