@@ -5,9 +5,10 @@ Every byte is coded as eight binary decisions. For each decision and each contex
 estimates of all depths: a context's weight against its longer contexts is how well
 either coded the training texts. The result is the code length of a text in decimal logarithms.
 
-The counts cover all training texts and are summed by Spark. The model keeps the ``CONTEXTS`` most frequent
-contexts, whatever the corpus size, so its table has a fixed greatest size and can be sent to all
-tasks. The rarer continuations of a context are pooled.
+The counts cover all training texts, and every context is kept, however rare. Spark sums the counts and mixes
+the estimates depth by depth in tables with one row per context and decision, so the model grows with
+the corpus and no process holds it whole. The texts lie in compressed blocks; the byte strings that
+occur in each part of them are joined with their probabilities, which then return to that part.
 
 The baseline adds up log10((c + 0.1) / (N + 0.1 (V + 1))) over the words and the end of a text. The
 ``FREQUENT`` most frequent words are looked up in the tasks; all others are joined with the table of counts.
@@ -15,25 +16,27 @@ The baseline adds up log10((c + 0.1) / (N + 0.1 (V + 1))) over the words and the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edirecon.llm.repeated_strings import stored_blocks
 from edirecon.llm.tables import keep
 from edirecon.llm.textbytes import PrefixHash, encoded, flat, lower_ascii, runs, word_spans, word_table
 
 DEPTH = 5
-CONTEXTS = 1 << 14
 FREQUENT = 1 << 18
 WHITE = word_table(b"\t\n\v\f\r ")
 # Texts lie this far apart, so that no context reaches into the previous text; a line feed codes the end.
 GAP = b"\n" * DEPTH
 END = np.uint64(0)
-WORD, BYTES = 0, 1
+# Distinct strings of so many blocks are gathered before they are merged.
+MERGED_BLOCKS = 16
 
 PARTS = ("row bigint, doc_id bigint, word bigint, times bigint, n_tokens bigint, n_known bigint, "
          "base double, score double")
@@ -60,15 +63,13 @@ def byte_codes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of words and of byte strings in the texts of each batch."""
+    """Counts of words in the texts of each batch."""
     for batch in batches:
         texts = encoded(batch["text"])
         for part in runs([len(t) for t in texts], 4 << 20):
             data, bounds = flat(texts[part], GAP)
-            data = lower_ascii(data)
-            for kind, keys in ((WORD, word_hashes(data, bounds)[0]), (BYTES, byte_codes(data, bounds)[0])):
-                keys, times = np.unique(keys, return_counts=True)
-                yield pd.DataFrame({"kind": kind, "key": keys.view(np.int64), "times": times})
+            keys, times = np.unique(word_hashes(lower_ascii(data), bounds)[0], return_counts=True)
+            yield pd.DataFrame({"key": keys.view(np.int64), "times": times})
 
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
@@ -78,107 +79,100 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(F.col("times") >= (int(fits.iloc[-1]) if len(fits) else np.iinfo(np.int64).max))
 
 
-def log_gamma(x: np.ndarray) -> np.ndarray:
+def log_gamma(x: Column) -> Column:
     """Logarithm of the gamma function for positive numbers."""
     shifted = x + 6
     product = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
-    return ((shifted - 0.5) * np.log(shifted) - shifted + 0.5 * np.log(2 * np.pi) + 1 / (12 * shifted)
-            - 1 / (360 * shifted ** 3) - np.log(product))
-
-
-def decisions(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Zeros and ones at the 255 binary decisions of a byte, from counts of the 256 byte values."""
-    sides = [counts.reshape(len(counts), 1 << level, 2, 128 >> level).sum(axis=3) for level in range(8)]
-    return tuple(np.concatenate([side[:, :, bit] for side in sides], axis=1) for bit in (0, 1))
-
-
-def estimated(counts: np.ndarray) -> np.ndarray:
-    """Logarithm of the Krichevsky-Trofimov probability of the zeros and ones at each decision."""
-    result = np.empty((len(counts), 255), dtype=np.float32)
-    for i in range(0, len(counts), 1024):
-        zeros, ones = decisions(counts[i:i + 1024].astype(np.float64))
-        result[i:i + 1024] = (log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1)
-                              - np.log(np.pi))
-    return result
-
-
-@dataclass
-class ByteModel:
-    """log10 probability of each next byte after each kept context; contexts sorted by depth, then code."""
-
-    codes: list[np.ndarray]
-    table: np.ndarray
-
-    def log_probability(self, codes: np.ndarray) -> np.ndarray:
-        """Of the last byte of each code, after its longest kept context."""
-        row = np.zeros(len(codes), dtype=np.int64)
-        first = 1
-        for depth, known in enumerate(self.codes, start=1):
-            context = (codes >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1)
-            if len(known):
-                at = np.minimum(np.searchsorted(known, context), len(known) - 1)
-                row = np.where(known[at] == context, first + at, row)
-            first += len(known)
-        return self.table[row, (codes & np.uint64(255)).astype(np.int64)]
-
-
-def weighted(counts: list[tuple[np.ndarray, np.ndarray]]) -> ByteModel:
-    """Mix the estimates of all depths; ``counts`` has the sorted contexts of each depth and their byte counts."""
-    weights: list[np.ndarray] = [None] * len(counts)
-    parents = [None]
-    for depth in range(1, len(counts)):
-        parents.append(np.searchsorted(counts[depth - 1][0], counts[depth][0] & np.uint64((1 << 8 * (depth - 1)) - 1)))
-    longer = np.zeros((0, 255), dtype=np.float32)
-    for depth in range(len(counts) - 1, -1, -1):
-        own = counts[depth][1]
-        alone = estimated(own)
-        below, rest = np.zeros_like(alone), own.copy()
-        if depth + 1 < len(counts):
-            np.add.at(below, parents[depth + 1], longer)
-            np.subtract.at(rest, parents[depth + 1], counts[depth + 1][1])
-        below += estimated(np.maximum(rest, 0))
-        both = np.logaddexp(alone, below)
-        weights[depth] = np.exp(alone - both)
-        longer = both - np.float32(np.log(2))
-    tables = []
-    for depth, (_, own) in enumerate(counts):
-        zeros, ones = decisions(own)
-        one = (ones + np.float32(0.5)) / (zeros + ones + 1)
-        if depth:
-            up = parents[depth]
-            mixed, left = mixed[up] + left[up] * weights[depth - 1][up] * before[up], left[up] * (1 - weights[depth - 1][up])
-            final = np.where(zeros + ones > 0, mixed + left * one, final[up])
-        else:
-            mixed, left, final = np.zeros_like(one), np.ones_like(one), one
-        before = one
-        logs = np.zeros((len(own), 1), dtype=np.float32)
-        for level in range(8):
-            p = final[:, (1 << level) - 1:(2 << level) - 1]
-            logs = (logs[:, :, None] + np.log10(np.stack([1 - p, p], axis=2))).reshape(len(own), 2 << level)
-        tables.append(logs)
-    return ByteModel([codes for codes, _ in counts[1:]], np.concatenate(tables))
-
-
-def fit(byte_strings: DataFrame, contexts: int = CONTEXTS) -> ByteModel:
-    """Model from the counts of byte strings (key, times)."""
-    longest = F.shiftrightunsigned("key", 8)
-    by_depth = [F.struct(F.lit(d).alias("depth"), longest.bitwiseAND(F.lit((1 << 8 * d) - 1)).alias("context")) for d in range(DEPTH + 1)]
-    spread = byte_strings.select(F.explode(F.array(*by_depth)).alias("at"), F.col("key").bitwiseAND(F.lit(255)).alias("next"), "times")
-    following = keep(spread.groupBy("at.depth", "at.context", "next").agg(F.sum("times").alias("n")), "contexts")
-    known = most_frequent(following.where("depth > 0").groupBy("depth", "context").agg(F.sum("n").alias("times")), contexts)
-    rows = following.join(known, ["depth", "context"], "left").where("depth = 0 or times is not null")
-    table = rows.select("depth", "context", "next", "n").toPandas()
-    counts = []
-    for depth in range(DEPTH + 1):
-        own = table[table["depth"] == depth]
-        codes, at = np.unique(own["context"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
-        following_bytes = np.zeros((max(len(codes), int(depth == 0)), 256), dtype=np.float32)
-        following_bytes[at, own["next"].to_numpy(np.int64)] = own["n"]
-        counts.append((codes if len(codes) or depth else np.zeros(1, np.uint64), following_bytes))
-    return weighted(counts)
-
-
-def scored(batches: Iterator[pd.DataFrame], model, frequent, total: int, distinct: int) -> Iterator[pd.DataFrame]:
+    return ((shifted - 0.5) * F.log(shifted) - shifted + 0.5 * math.log(2 * math.pi) + 1 / (12 * shifted)
+            - 1 / (360 * F.pow(shifted, F.lit(3))) + 1 / (1260 * F.pow(shifted, F.lit(5))) - F.log(product))
+
+
+def decisions(strings: DataFrame, *columns: str) -> DataFrame:
+    """The eight decisions that code the last byte of each ``key``: context, node (1 to 255) and bit."""
+    last = F.col("key").bitwiseAND(F.lit(255))
+    steps = [F.struct((F.shiftright(last, 8 - level) + (1 << level)).cast("int").alias("node"),
+                      F.shiftright(last, 7 - level).bitwiseAND(F.lit(1)).cast("int").alias("bit")) for level in range(8)]
+    return (strings.select(*columns, F.shiftright("key", 8).alias("context"), F.explode(F.array(*steps)).alias("step"))
+            .select(*columns, "context", "step.node", "step.bit"))
+
+
+def probabilities(strings: DataFrame) -> DataFrame:
+    """key and log10 probability of the last byte of each string after the bytes before it.
+
+    ``strings`` has each string once (key) and how often the training texts hold it (times, may be 0).
+    """
+    n = F.col("zeros") + F.col("ones")
+    alone = log_gamma(F.col("zeros") + 0.5) + log_gamma(F.col("ones") + 0.5) - log_gamma(n + 1.0) - math.log(math.pi)
+    both = F.greatest("alone", "below") + F.log1p(F.exp(-F.abs(F.col("alone") - F.col("below"))))
+    # from the longest contexts to none: how well a context codes its bytes, alone and with its longer ones
+    longest = (decisions(strings, "times").groupBy("context", "node")
+               .agg(F.sum(F.when(F.col("bit") == 0, F.col("times")).otherwise(0)).alias("zeros"),
+                    F.sum(F.when(F.col("bit") == 1, F.col("times")).otherwise(0)).alias("ones")))
+    depths = [keep(longest.withColumn("weight", F.lit(1.0)).withColumn("coded", alone), "contexts")]
+    for depth in range(DEPTH - 1, -1, -1):
+        shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1))
+        summed = (depths[-1].groupBy(shorter.alias("context"), "node")
+                  .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("coded").alias("below")))
+        depths.append(keep(summed.withColumn("alone", alone).withColumn("both", both)
+                           .select("context", "node", "zeros", "ones", F.exp(F.col("alone") - F.col("both")).alias("weight"),
+                                   (F.col("both") - math.log(2)).alias("coded")), "contexts"))
+    # and back: each context adds its estimate by its weight; the longest one that was seen takes what is left
+    one = (F.col("ones") + 0.5) / (n + 1)
+    mixed, left, weight = F.col("mixed"), F.col("left"), F.col("weight")
+    above = depths.pop().withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0), "final": one})
+    for depth in range(DEPTH):
+        passed = above.select(F.col("context").alias("shorter"), F.col("node").alias("same"), (mixed + left * weight * one).alias("mixed"),
+                              (left * (1 - weight)).alias("left"), F.col("final").alias("before"))
+        own = depths.pop()
+        above = (own.join(passed, (own["context"].bitwiseAND(F.lit((1 << 8 * depth) - 1)) == passed["shorter"]) & (own["node"] == passed["same"]))
+                 .withColumn("final", F.when(n > 0, mixed + left * one).otherwise(F.col("before"))).drop("shorter", "same", "before"))
+    final = above.select("context", "node", "final")
+    return (decisions(strings, "key").join(final, ["context", "node"]).groupBy("key")
+            .agg(F.sum(F.log10(F.when(F.col("bit") == 1, F.col("final")).otherwise(1 - F.col("final")))).alias("chance")))
+
+
+def block_codes(block) -> tuple[np.ndarray, ...]:
+    """Row numbers of a block's texts; its distinct byte strings; string and text number of each byte."""
+    ids, sizes = (np.frombuffer(column, dtype=np.int64) for column in (block.ids, block.sizes))
+    raw = zstandard.decompress(block.texts) if block.n_bytes else b""
+    data, bounds = flat([raw[end - size:end] for end, size in zip(np.cumsum(sizes).tolist(), sizes.tolist())], GAP)
+    codes, text = byte_codes(lower_ascii(data), bounds)
+    return ids, *np.unique(codes, return_inverse=True), text
+
+
+def part_strings(blocks: pd.DataFrame) -> pd.DataFrame:
+    """Distinct byte strings of a part and how often its training texts (odd row numbers) hold them."""
+    found = []
+    for i, block in enumerate(blocks.itertuples(), start=1):
+        ids, keys, at, text = block_codes(block)
+        found.append((keys, np.bincount(at, (ids & 1)[text], len(keys)).astype(np.int64)))
+        if i % MERGED_BLOCKS == 0 or i == len(blocks):
+            keys, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+            found = [(keys, np.bincount(at, np.concatenate([f[1] for f in found]), len(keys)).astype(np.int64))]
+    return pd.DataFrame({"part": blocks["part"].iloc[0], "key": found[0][0].view(np.int64), "times": found[0][1]})
+
+
+def part_scores(blocks: pd.DataFrame, chances: pd.DataFrame) -> pd.DataFrame:
+    """Log probability of each text of a part."""
+    order = np.argsort(chances["key"].to_numpy())
+    known, logs = chances["key"].to_numpy()[order].view(np.uint64), chances["chance"].to_numpy()[order]
+    rows = [pd.DataFrame({"row": np.zeros(0, np.int64), "score": np.zeros(0)})]
+    for block in blocks.itertuples():
+        ids, keys, at, text = block_codes(block)
+        rows.append(pd.DataFrame({"row": ids, "score": np.bincount(text, logs[np.searchsorted(known, keys)][at], len(ids))}))
+    return pd.concat(rows)
+
+
+def byte_scores(texts: DataFrame) -> DataFrame:
+    """row and score of every text; ``texts`` has row and text, and learns from the texts with odd row numbers."""
+    blocks = stored_blocks(texts.select(F.col("row").alias("doc_id"), "text"))
+    strings = keep(blocks.groupBy("part").applyInPandas(part_strings, "part int, key bigint, times bigint"), "byte-strings")
+    chances = probabilities(keep(strings.groupBy("key").agg(F.sum("times").alias("times")), "string-counts"))
+    own = strings.select("part", "key").join(chances, "key")
+    return blocks.groupBy("part").cogroup(own.groupBy("part")).applyInPandas(part_scores, "row bigint, score double")
+
+
+def scored(batches: Iterator[pd.DataFrame], frequent, total: int, distinct: int) -> Iterator[pd.DataFrame]:
     """A row per text with what the tasks know, and a row for each of its words that must be looked up."""
     words, times = frequent.value
     for batch in batches:
@@ -188,9 +182,6 @@ def scored(batches: Iterator[pd.DataFrame], model, frequent, total: int, distinc
             data = lower_ascii(data)
             size = len(bounds) - 1
             row, doc = (batch[c].iloc[part].reset_index(drop=True) for c in ("row", "doc_id"))
-            codes, text = byte_codes(data, bounds)
-            codes, at = np.unique(codes, return_inverse=True)
-            score = np.bincount(text, model.value.log_probability(codes).astype(np.float64)[at], size)
             hashes, text = word_hashes(data, bounds)
             hashes, at = np.unique(hashes, return_inverse=True)
             place = np.minimum(np.searchsorted(words, hashes), max(0, len(words) - 1))
@@ -200,7 +191,7 @@ def scored(batches: Iterator[pd.DataFrame], model, frequent, total: int, distinc
             # a text's own row matches no word: its key is the hash of nothing that occurs
             yield pd.DataFrame({"row": row, "doc_id": doc, "word": -1 - row, "times": 0, "n_tokens": np.bincount(text, minlength=size),
                                 "n_known": np.bincount(text, found[at], size).astype(np.int64),
-                                "base": np.bincount(text, logs[at], size), "score": score})
+                                "base": np.bincount(text, logs[at], size), "score": 0.0})
             pairs, repeated = np.unique(text[~found[at]] * len(hashes) + at[~found[at]], return_counts=True)
             yield pd.DataFrame({"row": row.to_numpy()[pairs // len(hashes)], "doc_id": pd.array([None] * len(pairs), dtype="Int64"),
                                 "word": hashes[pairs % len(hashes)].view(np.int64), "times": repeated,
@@ -215,17 +206,19 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     training texts contain. Null and empty texts consist of their end.
     """
     spark = docs.sparkSession
-    counts = keep(docs.where(training).select("text").mapInPandas(counted, "kind int, key bigint, times bigint")
-                  .groupBy("kind", "key").agg(F.sum("times").alias("times")), "corpus-counts")
-    vocabulary = counts.where(F.col("kind") == WORD).select(F.col("key").alias("known"), F.col("times").alias("seen"))
+    # the lowest bit of a row's number tells the training texts
+    number = F.monotonically_increasing_id() * 2 + F.coalesce(training, F.lit(False)).cast("long")
+    texts = keep(docs.select(number.alias("row"), "doc_id", "text"), "numbered-texts")
+    counts = keep(texts.where(F.col("row") % 2 == 1).select("text").mapInPandas(counted, "key bigint, times bigint")
+                  .groupBy("key").agg(F.sum("times").alias("times")), "corpus-counts")
+    vocabulary = counts.select(F.col("key").alias("known"), F.col("times").alias("seen"))
     total, distinct = (value or 0 for value in vocabulary.agg(F.sum("seen"), F.count("*")).first())
     common = most_frequent(vocabulary.withColumnRenamed("seen", "times"), FREQUENT).toPandas()
     words = common["known"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     frequent = spark.sparkContext.broadcast((words[order], common["times"].to_numpy(np.int64)[order]))
-    model = spark.sparkContext.broadcast(fit(counts.where(F.col("kind") == BYTES)))
-    parts = (docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-             .mapInPandas(lambda it: scored(it, model, frequent, total, distinct), PARTS))
+    parts = (texts.mapInPandas(lambda it: scored(it, frequent, total, distinct), PARTS)
+             .unionByName(byte_scores(texts), allowMissingColumns=True))
     seen = F.coalesce("seen", F.lit(0))
     joined = parts.join(vocabulary, parts["word"] == vocabulary["known"], "left")
     rare = F.col("times") * F.log10((seen + 0.1) / (total + 0.1 * (distinct + 1)))

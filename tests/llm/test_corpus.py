@@ -9,6 +9,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from functools import cache
 from types import SimpleNamespace
 
 import pytest
@@ -203,21 +204,66 @@ def test_language_model(docs, texts):
         assert row.score < 0
 
 
-def test_byte_model_probabilities_add_up():
+def plain_byte_scores(training: list[str], texts: list[str]) -> list[float]:
+    """Context-tree weighting over all contexts, by recursion."""
+    def steps(text):
+        data = b"\n" * 5 + lower(text).encode() + b"\n"
+        for i in range(5, len(data)):
+            for level in range(8):
+                yield data[i - 5:i], (1 << level) + (data[i] >> 8 - level), data[i] >> 7 - level & 1
+
+    seen, longer = {}, {}
+    for context, node, bit in (step for text in training for step in steps(text)):
+        for depth in range(6):
+            at = (context[5 - depth:], node)
+            seen.setdefault(at, [0, 0])[bit] += 1
+            if depth:
+                longer.setdefault((at[0][1:], node), set()).add(at)
+
+    @cache
+    def coded(at):
+        zeros, ones = seen[at]
+        alone = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.lgamma(zeros + ones + 1) - math.log(math.pi)
+        if at not in longer:
+            return alone, 1.0
+        below = sum(coded(child)[0] for child in longer[at])
+        both = max(alone, below) + math.log1p(math.exp(-abs(alone - below)))
+        return both - math.log(2), math.exp(alone - both)
+
+    @cache
+    def one(context, node):
+        path = [at for depth in range(6) if (at := (context[5 - depth:], node)) in seen]
+        total, left = 0.0 if path else 0.5, 1.0
+        for at in path:
+            weight = 1.0 if at == path[-1] else coded(at)[1]
+            total += left * weight * (seen[at][1] + 0.5) / (sum(seen[at]) + 1)
+            left *= 1 - weight
+        return total
+
+    return [sum(math.log10(one(c, n) if bit else 1 - one(c, n)) for c, n, bit in steps(text)) for text in texts]
+
+
+def test_byte_model_keeps_rare_contexts(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(1500)]
+    texts = [" ".join(rng.sample(words, 300)) for _ in range(20)] + ["", "Zebra é"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.score for r in language_model.score(docs, F.col("doc_id") < 15).collect()}
+    assert [got[i] for i in range(len(texts))] == pytest.approx(plain_byte_scores(texts[:15], texts), rel=1e-6)
+
+
+def test_byte_model_probabilities_add_up(spark):
     import numpy as np
 
     data, bounds = language_model.flat([b"abracadabra " * 20, b"banana"], language_model.GAP)
     codes, times = np.unique(language_model.byte_codes(data, bounds)[0], return_counts=True)
-    counts = []
-    for depth in range(language_model.DEPTH + 1):
-        contexts, at = np.unique((codes >> np.uint64(8)) & np.uint64((1 << 8 * depth) - 1), return_inverse=True)
-        table = np.zeros((len(contexts), 256), dtype=np.float32)
-        np.add.at(table, (at, (codes & np.uint64(255)).astype(int)), times)
-        counts.append((contexts, table))
-    model = language_model.weighted(counts)
-    assert np.allclose((10 ** model.table.astype(float)).sum(axis=1), 1, atol=1e-4)
-    likely = model.log_probability(np.array([int.from_bytes(b"abraca", "big"), int.from_bytes(b"abracz", "big")], dtype=np.uint64))
-    assert likely[0] > -0.2 and likely[1] < -2
+    seen = dict(zip(codes.tolist(), times.tolist()))
+    contexts = {code >> 8 for code in seen} | {int.from_bytes(b"xxxra", "big")}
+    strings = [(context << 8 | last, seen.get(context << 8 | last, 0)) for context in contexts for last in range(256)]
+    got = {r.key: r.chance for r in language_model.probabilities(spark.createDataFrame(strings, "key bigint, times bigint")).collect()}
+    for context in contexts:
+        assert sum(10 ** got[context << 8 | last] for last in range(256)) == pytest.approx(1, abs=1e-4)
+    assert got[int.from_bytes(b"abraca", "big")] > -0.2 and got[int.from_bytes(b"abracz", "big")] < -2
 
 
 def plain_personal_data(text: str) -> list[tuple[int, int, int]]:
