@@ -5,7 +5,7 @@ characters per tag, lowered where many of the characters stand in links. The den
 children are summed, and the element with the greatest sum holds the main text. Inside it, the parts
 that are marked as something else (menus, adverts, notices, forms, comments of readers ...) are left out.
 The least density on the way from that element up to the body is the threshold that other parts
-of the page must reach to be content as well.
+of the page must reach to be content as well, whatever their tags. Headings beside the main text always belong to it.
 """
 
 from __future__ import annotations
@@ -35,6 +35,9 @@ NOISE_WORDS = frozenset(
 BLOCK = frozenset(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
     "blockquote pre figure figcaption address details summary hr nav header footer aside form fieldset".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements without text, or with nothing but links, have no density and are never content of their own.
+LEAST_DENSITY = 1e-9
 # A start tag here closes an open element of the named kinds first.
 CLOSES = {name: frozenset(["p"]) for name in BLOCK - {"html", "body", "tr", "td", "th", "thead", "tbody", "tfoot", "caption"}}
 CLOSES |= {"li": frozenset(["li", "p"]), "dt": frozenset(["dt", "dd", "p"]), "dd": frozenset(["dt", "dd", "p"]),
@@ -179,8 +182,8 @@ def main_text(page: str | None) -> str:
     for node in order:
         if node.parent in inside and node is not best:
             inside.add(node)
-        elif node is best or (node.tag in ("article", "main", "section") and node.density >= threshold and not node.noise
-                              and not holds(node, best)):
+        elif node is best or (not node.noise and not holds(node, best) and (
+                node.density >= max(threshold, LEAST_DENSITY) or (node.tag in HEADINGS and node.parent is best.parent))):
             inside.add(node)
             chosen.append(node)
     return "\n".join(text for node in chosen for text in blocks(node))

@@ -308,6 +308,15 @@ def test_page_text():
     assert html_text.main_text("just text") == "just text"
 
 
+def test_page_text_of_plain_div_elements():
+    title, intro = "Title", "An introduction that says in one long sentence what the whole text is about."
+    paragraphs = [f"Paragraph {i} of the text, with enough words in it to count as content of the page." for i in range(8)]
+    page = (f'<body><div class="top"><a href=/a>Home</a> <a href=/b>News</a></div><div class="content"><h1>{title}</h1>'
+            f'<div class="intro">{intro}</div><div class="text">{"".join(f"<p>{p}</p>" for p in paragraphs)}</div></div>'
+            '<div class="links"><a href=/c>One more page of this site</a> <a href=/d>And another page of it</a></div></body>')
+    assert html_text.main_text(page).split("\n") == [title, intro, *paragraphs]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # made-up insults; every third one has a sign inserted
     rng = random.Random(5)
