@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edirecon.llm import decontamination, exact_dedup, html_text, language_model, packing, pii, repeated_strings, simhash, token_counts, toxicity
+from edirecon.llm import (byte_bpe, decontamination, exact_dedup, html_text, language_model, packing, pii, repeated_strings, simhash,
+                          token_alignment, token_counts, toxicity)
 from edirecon.llm.tables import keep, read
 
 CONTEXT_TOKENS = 2048
@@ -86,3 +87,29 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold(0, 10)
     scores = language_model.score(read(spark, data_dir, "documents"), ~F.coalesce(held_out, F.lit(False)))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary lie over each other in every document."""
+    return token_alignment.align_tokens(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                        tokenizer_file("piece_bpe_32k.model"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    decoded = byte_bpe.decode(byte_bpe.encode(read(spark, data_dir, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def run_digests(collapsed: DataFrame) -> DataFrame:
+    """Most repetitive run of every document of :func:`periodic_runs.collapse_runs`, and digests of its runs and text."""
+    more = "case when best is null or run.length * best.period > best.length * run.period then run else best end"
+    none = "cast(null as struct<start:bigint,length:bigint,period:bigint>)"
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return collapsed.withColumn("best", F.expr(f"aggregate(runs, {none}, (best, run) -> {more})")).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
