@@ -27,6 +27,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .appName("edirecon-tests")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
