@@ -23,6 +23,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -35,8 +36,8 @@ from edirecon.llm.textbytes import RUN_BYTES, runs
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bounds on what a Python worker keeps: pieces with their ids, and states of the transducer.
-REMEMBERED_PIECES = 400_000
-MAX_STATES = 200_000
+REMEMBERED_PIECES = 300_000
+MAX_STATES = 150_000
 
 DECODED_AT_ONCE = 1 << 16
 
@@ -69,13 +70,24 @@ def edges(ranks: dict[bytes, int], token: bytes) -> tuple[list, list]:
 
 
 class Transducer:
-    """Deterministic transducer from bytes to token ids, built state by state on demand."""
+    """Deterministic transducer from bytes to token ids, built state by state on demand.
+
+    A way is the id of the last complete token, the ids not emitted yet, and the node of the open token in the
+    tree of all tokens' prefixes (0 if none is open).
+    """
 
     def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
         self.ranks = ranks
         self.max_states = max_states
-        self.edges: dict[bytes, tuple[list, list]] = {}
-        self.prefixes = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
+        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.children: dict[int, int] = {}  # node of the tree by parent * 256 + byte
+        self.token_at: dict[int, int] = {}
+        for token, rank in ranks.items():
+            node = 0
+            for byte in token:
+                node = self.children.setdefault(node << 8 | byte, len(self.children) + 1)
+            self.token_at[node] = rank
+        self.edges: dict[int, tuple[list, list]] = {}
         self._reset()
 
     def _reset(self) -> None:
@@ -84,20 +96,21 @@ class Transducer:
         self.owed: list[tuple[int, ...]] = []  # ids still to come if the text ends in the state
         self.moves: dict[int, int] = {}  # next state by state * 256 + byte
         self.emitted: dict[int, tuple[int, ...]] = {}
-        self._state(((b"", (), b""),))
+        self.neighbours: dict[int, bool] = {}
+        self._state(((-1, (), 0),), ())
 
-    def _state(self, ways: tuple) -> int:
+    def _state(self, ways: tuple, owed: tuple[int, ...]) -> int:
         number = self.numbers.setdefault(ways, len(self.ways))
         if number == len(self.ways):
             self.ways.append(ways)
-            self.owed.append(next(tokens for _, tokens, opened in ways if not opened))
+            self.owed.append(owed)
         return number
 
-    def _may_follow(self, left: bytes, right: bytes) -> bool:
+    def _may_follow(self, left: int, right: int) -> bool:
         """Whether the two tokens are the encoding of their bytes: no merge crosses the border between them."""
         for token in (left, right):
             if token not in self.edges:
-                self.edges[token] = edges(self.ranks, token) if token else ([], [])
+                self.edges[token] = edges(self.ranks, self.tokens[token]) if token >= 0 else ([], [])
         heads = self.edges[right][0]
         for a, a_rank, a_end in self.edges[left][1]:
             for b, b_rank, b_end in heads:
@@ -109,21 +122,29 @@ class Transducer:
 
     def _move(self, move: int) -> int:
         """Work out the state that a move leads to and the ids that it settles."""
-        state, byte = divmod(move, 256)
-        ways, complete = [], None
-        for last, tokens, opened in self.ways[state]:
-            opened += bytes((byte,))
-            if opened in self.prefixes:
-                ways.append((last, tokens, opened))
-                if complete is None and opened in self.ranks and self._may_follow(last, opened):
-                    complete = (opened, (*tokens, self.ranks[opened]), b"")
+        byte, ways, complete = move & 255, [], None
+        for last, tokens, node in self.ways[move >> 8]:
+            node = self.children.get(node << 8 | byte)
+            if node is not None:
+                ways.append((last, tokens, node))
+                token = self.token_at.get(node)
+                if complete is None and token is not None:
+                    pair = (last + 1) << 32 | token
+                    follows = self.neighbours.get(pair)
+                    if follows is None:
+                        follows = self.neighbours[pair] = self._may_follow(last, token)
+                    if follows:
+                        complete = (token, (*tokens, token), 0)
         ways.append(complete)
-        settled = commonprefix([tokens for _, tokens, _ in ways])
-        if settled:
-            self.emitted[move] = settled
-            ways = [(last, tokens[len(settled):], opened) for last, tokens, opened in ways]
-        self.moves[move] = self._state(tuple(ways))
-        return self.moves[move]
+        owed = complete[1]
+        if ways[0][1] or len(ways) == 1:
+            settled = commonprefix([tokens for _, tokens, _ in ways])
+            if settled:
+                self.emitted[move] = settled
+                ways = [(last, tokens[len(settled):], node) for last, tokens, node in ways]
+                owed = owed[len(settled):]
+        self.moves[move] = state = self._state(tuple(ways), owed)
+        return state
 
     def encode(self, piece: bytes) -> tuple[int, ...]:
         """Ids of one piece of text."""
@@ -172,29 +193,6 @@ def worker_encoder(path: str, pattern: str) -> Encoder:
     return Encoder(read_ranks(path), pattern)
 
 
-def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, carry: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """One row per document: the columns in ``carry`` and ``ids``, the token ids of its whole text.
-
-    Each match of ``pattern`` is encoded by itself, and no string has a special meaning. A null or
-    empty text has no ids. Repeated rows give repeated rows.
-    """
-    columns = docs.select(*carry, docs["text"].alias("encoded_text"))
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(ranks_file, pattern)
-        for batch in batches:
-            texts = [text or "" for text in batch.column(len(carry)).to_pylist()]
-            for part in runs([len(text) for text in texts]):
-                ids = [encoder.encode(text) for text in texts[part]]
-                offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
-                carried = [column.slice(part.start, len(ids)) for column in batch.columns[:len(carry)]]
-                yield pa.RecordBatch.from_arrays([*carried, lists], names=[*carry, "ids"])
-
-    ids = T.StructField("ids", T.ArrayType(T.IntegerType()))
-    return columns.mapInArrow(encoded, T.StructType([*columns.schema.fields[:-1], ids]))
-
-
 class TextStream:
     """Text of token ids that arrive bit by bit; an unfinished character waits for its remaining bytes."""
 
@@ -216,6 +214,46 @@ def worker_tokens(path: str) -> list[bytes]:
     return tokens
 
 
+def decoded_text(ids: np.ndarray, tokens: list[bytes]) -> str:
+    stream = TextStream(tokens)
+    parts = [stream.feed(ids[i:i + DECODED_AT_ONCE].tolist()) for i in range(0, len(ids), DECODED_AT_ONCE)]
+    return "".join(parts) + stream.feed([], end=True)
+
+
+def id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))
+
+
+IDS, DECODED = T.StructField("ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())
+
+
+def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, carry: tuple[str, ...] = ("doc_id",),
+           check: bool = False) -> DataFrame:
+    """One row per document: the columns in ``carry`` and ``ids``, the token ids of its whole text.
+
+    Each match of ``pattern`` is encoded by itself, and no string has a special meaning. A null or
+    empty text has no ids. Repeated rows give repeated rows. With ``check`` the ids are decoded again at once, into
+    the column ``decoded``.
+    """
+    columns = docs.select(*carry, docs["text"].alias("encoded_text"))
+    added = [IDS, DECODED] if check else [IDS]
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = worker_encoder(ranks_file, pattern)
+        for batch in batches:
+            texts = batch.column(len(carry))
+            for part in runs(pc.fill_null(pc.binary_length(texts), 0).to_pylist()):
+                ids = [encoder.encode(text or "") for text in texts[part].to_pylist()]
+                results = [id_lists(ids)]
+                if check:
+                    results.append(pa.array([decoded_text(i, worker_tokens(ranks_file)) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays([*(column[part] for column in batch.columns[:len(carry)]), *results],
+                                                 names=[*carry, *(field.name for field in added)])
+
+    return columns.mapInArrow(encoded, T.StructType([*columns.schema.fields[:-1], *added]))
+
+
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     """The rows of :func:`encode` with ``decoded``, the text of the ids, added.
 
@@ -226,12 +264,7 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = worker_tokens(ranks_file)
         for batch in batches:
-            texts = []
-            for ids in batch.column(at):
-                values = [] if ids.values is None else ids.values.to_pylist()
-                stream = TextStream(tokens)
-                parts = [stream.feed(values[i:i + DECODED_AT_ONCE]) for i in range(0, len(values), DECODED_AT_ONCE)]
-                texts.append("".join(parts) + stream.feed([], end=True))
+            texts = [decoded_text(np.asarray(ids or [], np.int32), tokens) for ids in batch.column(at).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(decoded, T.StructType([*encoded.schema.fields, T.StructField("decoded", T.StringType())]))
+    return encoded.mapInArrow(decoded, T.StructType([*encoded.schema.fields, DECODED]))

@@ -97,8 +97,7 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(read(spark, data_dir, "documents"), ranks), ranks)
+    decoded = byte_bpe.encode(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"), check=True)
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

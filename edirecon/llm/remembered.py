@@ -13,7 +13,7 @@ SHORT = 48
 class Remembered:
     """Looks up ``compute``'s result for each of many strings and computes only new ones.
 
-    ``compute`` takes a list of strings and gives a result for each. At most about ``limit``
+    ``compute`` takes a list of strings and gives a result, never None, for each. At most about ``limit``
     results are kept. When they are too many, the later half is forgotten: frequent strings come early.
     """
 
@@ -23,14 +23,12 @@ class Remembered:
         self.known: dict = {}
 
     def results(self, strings: list) -> list:
-        new = set(strings).difference(self.known)
+        found = list(map(self.known.get, strings))
+        if None not in found:
+            return found
+        new = list({string for string, result in zip(strings, found) if result is None})
+        results = dict(zip(new, self.compute(new)))
         if len(self.known) + len(new) > self.limit:
             self.known = dict(islice(self.known.items(), self.limit // 2))
-            new = set(strings).difference(self.known)
-        ordered = list(new)
-        self.known.update(zip(ordered, self.compute(ordered)))
-        found = list(map(self.known.__getitem__, strings))
-        for string in ordered:
-            if len(string) > SHORT:
-                del self.known[string]
-        return found
+        self.known.update((string, result) for string, result in results.items() if len(string) <= SHORT)
+        return [results[string] if result is None else result for string, result in zip(strings, found)]

@@ -15,7 +15,6 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
-import re
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
@@ -23,6 +22,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,15 +32,18 @@ from edirecon.llm.tables import keep
 from edirecon.llm.textbytes import runs
 
 # Texts of about so many characters form a block, and so many units are remembered by a Python worker.
-BLOCK_CHARS = 8 << 20
-REMEMBERED_UNITS = 300_000
+BLOCK_CHARS = 4 << 20
+REMEMBERED_UNITS = 250_000
 
 # A pair of ids as one number: first id * PAIR_BASE + second id.
 PAIR_BASE = 1 << 24
 
-# A stretch of text that both tokenizers handle by itself: it begins with a single blank between two other
-# characters that are no white space, and no token of either goes across such a place.
-UNIT = re.compile(r"(?s).(?:[^ ]++| (?!\S)|(?<=\s) )*+")
+# A stretch of text that both tokenizers handle by itself. It ends after a letter before any other character, after
+# another character before a letter (but not after a blank or an apostrophe), or before a single blank.
+UNIT = regex.compile(r"(?s) ?\p{L}++|.+?(?:(?<=\p{L})(?=\P{L})|(?<=[^\s'\p{L}])(?=\p{L})|(?<=\S)(?= \S)|\Z)")
+
+# Entries of a sentence-piece vocabulary that go across such a place.
+CROSSING = regex.compile(r"\p{L}\P{L}|[^\p{L}▁]\p{L}|[^▁]▁")
 
 BLOCKS = ("block bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, "
           "links array<int>, pairs array<bigint>, pair_docs array<bigint>")
@@ -49,12 +52,12 @@ ALIGNED = "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigin
 
 def shared_cut(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> tuple[int, int] | None:
     """Numbers of the tokens after the shared end nearest to the middle, leaving out the last end of the stretch."""
-    middle = (a0 + a1 - 1) // 2
+    middle, last = (a0 + a1 - 1) // 2, b1 - 1
     for step in range(a1 - a0):
-        for i in {middle - step, middle + step}:
+        for i in (middle - step, middle + step):
             if a0 <= i < a1 - 1:
-                j = bisect_left(b, a[i], b0, b1 - 1)
-                if j < b1 - 1 and b[j] == a[i]:
+                j = bisect_left(b, a[i], b0, last)
+                if j < last and b[j] == a[i]:
                     return i + 1, j + 1
     return None
 
@@ -74,12 +77,21 @@ def groups(a: list[int], b: list[int]) -> Iterator[tuple[int, int, int, int]]:
             waiting += [(cut[0], a1, cut[1], b1), (a0, cut[0], b0, cut[1])]
 
 
-def links(a: list[int], b: list[int], group: tuple[int, int, int, int]) -> Iterator[tuple[int, int]]:
-    """Tokens of a group whose bytes overlap: whichever ends first gives way to its successor."""
-    i, a1, j, b1 = group
-    while i < a1 and j < b1:
+def links(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
+    """Tokens whose bytes overlap: whichever ends first gives way to its successor, and both do at a shared cut."""
+    i = j = 0
+    while i < len(a):
         yield i, j
-        i, j = i + (a[i] <= b[j]), j + (b[j] <= a[i])
+        if a[i] == b[j]:
+            i, j = i + 1, j + 1
+        elif a[i] < b[j]:
+            i += 1
+        else:
+            j += 1
+
+
+# Stands for a unit whose bytes a tokenizer changes.
+CHANGED = ()
 
 
 class Aligner:
@@ -100,35 +112,38 @@ class Aligner:
         assert set(byte_of) == set(ByteLevel.alphabet())
         self.first_bytes = {i: bytes(map(byte_of.get, entry)) if set(entry) <= byte_of.keys() else entry.encode()
                             for entry, i in self.first.get_vocab().items()}
-        pieces = map(self.second.id_to_piece, range(self.second.get_piece_size()))
+        pieces = list(map(self.second.id_to_piece, range(self.second.get_piece_size())))
+        special = self.second.is_control, self.second.is_unknown, self.second.is_byte
+        if any(CROSSING.search(piece) for i, piece in enumerate(pieces) if not any(kind(i) for kind in special)):
+            raise ValueError(f"entries that join letters and other characters: {piece_file}")
         self.second_bytes = [bytes([int(piece[3:-1], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
                              for i, piece in enumerate(pieces)]
         self.units = Remembered(self.align, REMEMBERED_UNITS)
 
-    def align(self, units: list[str]) -> Iterator[tuple | None]:
-        """Per unit: numbers of tokens and groups, the groups as text and the linked pairs; None if the bytes differ."""
+    def align(self, units: list[str]) -> Iterator[tuple]:
+        """Per unit: numbers of tokens and groups, the groups as text and the linked pairs; CHANGED if the bytes differ."""
         for part in runs([len(u) for u in units], 1 << 16):
             firsts = self.first.encode_batch_fast(units[part], add_special_tokens=False)
-            seconds = self.second.encode([u[1:] for u in units[part]], num_threads=1)  # it puts a blank in front itself
+            # a character that makes a token of its own keeps the blank away that the tokenizer puts in front
+            seconds = self.second.encode([("." if u[0].isalpha() else "a") + u for u in units[part]], num_threads=1)
             for unit, first, second in zip(units[part], firsts, seconds):
-                yield self.aligned(unit.encode(), first.ids, second)
+                yield self.aligned(unit.encode(), first.ids, second[1:])
 
-    def aligned(self, data: bytes, first: list[int], second: list[int]) -> tuple | None:
-        a_parts = list(map(self.first_bytes.__getitem__, first))
-        b_parts = list(map(self.second_bytes.__getitem__, second))
+    def aligned(self, data: bytes, first: list[int], second: list[int]) -> tuple:
+        a_parts = [self.first_bytes[i] for i in first]
+        b_parts = [self.second_bytes[i] for i in second]
         if b"".join(a_parts) != data or b"".join(b_parts) != data:
-            return None
+            return CHANGED
         a, b = list(accumulate(map(len, a_parts))), list(accumulate(map(len, b_parts)))
-        found = list(groups(a, b))
         a_texts, b_texts = list(map(str, first)), list(map(str, second))
-        text = ";".join([f"{','.join(a_texts[a0:a1])}|{','.join(b_texts[b0:b1])}" for a0, a1, b0, b1 in found])
-        pairs = array("q", [first[i] * PAIR_BASE + second[j] for group in found for i, j in links(a, b, group)])
-        return len(first), len(second), len(found), text, pairs.tobytes()
+        texts = [f"{','.join(a_texts[a0:a1])}|{','.join(b_texts[b0:b1])}" for a0, a1, b0, b1 in groups(a, b)]
+        pairs = array("q", [first[i] * PAIR_BASE + second[j] for i, j in links(a, b)])
+        return len(first), len(second), len(texts), ";".join(texts), pairs.tobytes()
 
     def document(self, text: str) -> tuple[int, int, int, str, np.ndarray]:
         """The same of a whole text with a blank in front; nothing if the text is empty or the bytes differ."""
         units = self.units.results(UNIT.findall(" " + text)) if text else []
-        if not units or None in units:
+        if not units or CHANGED in units:
             return 0, 0, 0, "", np.zeros(0, np.int64)
         n_a, n_b, n_groups, texts, pairs = zip(*units)
         return (sum(n_a), sum(n_b), sum(n_groups), hashlib.sha256(";".join(texts).encode()).hexdigest(),
