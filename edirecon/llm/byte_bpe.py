@@ -36,8 +36,8 @@ from edirecon.llm.textbytes import RUN_BYTES, runs
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bounds on what a Python worker keeps: pieces with their ids, and states of the transducer.
-REMEMBERED_PIECES = 300_000
-MAX_STATES = 150_000
+REMEMBERED_PIECES = 900_000
+MAX_STATES = 300_000
 
 DECODED_AT_ONCE = 1 << 16
 

@@ -22,6 +22,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -31,9 +32,9 @@ from edirecon.llm.remembered import Remembered
 from edirecon.llm.tables import keep
 from edirecon.llm.textbytes import runs
 
-# Texts of about so many characters form a block, and so many units are remembered by a Python worker.
-BLOCK_CHARS = 4 << 20
-REMEMBERED_UNITS = 250_000
+# Texts of about so many bytes form a block, and so many units are remembered by a Python worker.
+BLOCK_BYTES = 4 << 20
+REMEMBERED_UNITS = 450_000
 
 # A pair of ids as one number: first id * PAIR_BASE + second id.
 PAIR_BASE = 1 << 24
@@ -140,7 +141,7 @@ class Aligner:
         pairs = array("q", [first[i] * PAIR_BASE + second[j] for i, j in links(a, b)])
         return len(first), len(second), len(texts), ";".join(texts), pairs.tobytes()
 
-    def document(self, text: str) -> tuple[int, int, int, str, np.ndarray]:
+    def document(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
         """The same of a whole text with a blank in front; nothing if the text is empty or the bytes differ."""
         units = self.units.results(UNIT.findall(" " + text)) if text else []
         if not units or CHANGED in units:
@@ -185,10 +186,9 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str) -> Data
         aligner = worker_aligner(byte_level_file, piece_file)
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            ids, texts = (column.to_pylist() for column in batch.columns)
-            texts = [text or "" for text in texts]
-            for part in runs([len(text) for text in texts], BLOCK_CHARS):
-                yield block_rows(block, ids[part], [aligner.document(text) for text in texts[part]])
+            ids, texts = batch.columns
+            for part in runs(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), BLOCK_BYTES):
+                yield block_rows(block, ids[part].to_pylist(), [aligner.document(text) for text in texts[part].to_pylist()])
                 block += 1
 
     blocks = keep(docs.select(docs["doc_id"].cast("bigint"), docs["text"]).mapInArrow(aligned, BLOCKS), "token-links")
