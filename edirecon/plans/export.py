@@ -14,6 +14,9 @@ and a partition value per report costs a directory and a writer set-up each.
 
 from __future__ import annotations
 
+import uuid
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from edirecon.config import Texts
 from edirecon.functions.values import utc_text
 from edirecon.operators.order_responses import status_report_rows
 from edirecon.operators.status_reports import classify_report_files, first_item_rows
+from edirecon.sources.files import open_location, qualified
 
 
 def with_report_file(rows: DataFrame) -> DataFrame:
@@ -68,26 +72,16 @@ def _file_writer(folder: str):
 
     A file is written under a hidden temporary name and then moved into place,
     so a reader never sees a partial file and a retried task rewrites the same
-    file with the same bytes. Everything the function needs is imported inside
-    it, so it is shipped to the executors by value.
+    file with the same bytes.
     """
     def write(batches):
-        import re as re_
-        import uuid as uuid_
-
-        import pandas as pd
-        import pyarrow.fs as pafs
-
-        if folder.startswith("file:") or "://" not in folder:
-            fs, base = pafs.LocalFileSystem(), re_.sub(r"^file:(//)?", "", folder)
-        else:
-            fs, base = pafs.FileSystem.from_uri(folder)
+        fs, base = open_location(folder)
         fs.create_dir(base, recursive=True)
         for pdf in batches:
             sizes = []
             for name, text in zip(pdf["report_file"], pdf["xml"]):
                 data = text.encode("utf-8")
-                temporary = f"{base}/.{name}.{uuid_.uuid4().hex}.tmp"
+                temporary = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
                 with fs.open_output_stream(temporary) as out:
                     out.write(data)
                 fs.move(temporary, f"{base}/{name}")
@@ -100,7 +94,7 @@ def write_report_files(rows: DataFrame, folder: str) -> None:
     """Write one statusReport XML file per row into ``folder``, under the name in ``report_file``."""
     tasks = rows.sparkSession.sparkContext.defaultParallelism * TASKS_PER_CORE
     docs = render_documents(rows).repartition(tasks, "report_file")
-    docs.mapInPandas(_file_writer(folder), WRITE_RESULT_SCHEMA).write.format("noop").mode("overwrite").save()
+    docs.mapInPandas(_file_writer(qualified(rows.sparkSession, folder)), WRITE_RESULT_SCHEMA).write.format("noop").mode("overwrite").save()
 
 
 def read_report_files(spark, folder: str) -> DataFrame:

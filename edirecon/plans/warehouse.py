@@ -38,6 +38,8 @@ SINK_SCHEMAS = {
     "ingest_errors": "procedure_name string, path string, modification_time timestamp, file_name string, "
                      "error_code string, error_number int, error_message string, batch_id bigint",
     "files_to_retire": "path string, reason string, batch_id bigint",
+    "planned_moves": "path string, modification_time timestamp, reason string, source string, target string",
+    "archived_files": "path string, modification_time timestamp, reason string, archived_as string",
     "outcomes": "job string, path string, modification_time timestamp, file_name string, outcome string, "
                 "message_id string, doc_id string, doc_type string, new_state int, status_text string, "
                 "status_time string, batch_id bigint",
