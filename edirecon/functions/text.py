@@ -9,8 +9,11 @@ declaration names (UTF-8 when there is none). All work stays inside the JVM:
   then translating the upper half through a table taken from Python's codec for
   that code page. Bytes a code page leaves undefined become U+FFFD, which marks
   the file as undecodable.
+* UTF-16 is told by its byte-order mark or by the zero bytes in its first characters. It and all other
+  encodings that the JVM knows (GB18030, Shift_JIS ...) are decoded by the JVM's own
+  decoders, again with U+FFFD for bytes that are invalid.
 
-No Python UDF is involved, so the expressions stay inside whole-stage codegen.
+No Python UDF is involved.
 """
 
 from __future__ import annotations
@@ -71,6 +74,23 @@ def declared_encoding(content: Column) -> Column:
     return F.coalesce(F.lower(found), F.lit("utf-8"))
 
 
+def wide_encoding(content: Column) -> Column:
+    """'utf-16le' or 'utf-16be' for content that starts with a byte-order mark or '<?' in it, else NULL."""
+    two, four = F.substring(content, 1, 2), F.substring(content, 1, 4)
+    return (F.when((two == F.lit(b"\xff\xfe")) | (four == F.lit(b"<\0?\0")), F.lit("utf-16le"))
+            .when((two == F.lit(b"\xfe\xff")) | (four == F.lit(b"\0<\0?")), F.lit("utf-16be")))
+
+
+def jvm_text(content: Column, encoding: Column) -> Column:
+    """Content decoded by the JVM's decoder of that name, without a byte-order mark; NULL if there is none.
+
+    The bytes are handed over percent-encoded, the form in which a built-in function can pass them to a decoder.
+    """
+    escaped = F.regexp_replace(F.hex(content), "(..)", "%$1")
+    decoded = F.try_reflect(F.lit("java.net.URLDecoder"), F.lit("decode"), escaped, encoding)
+    return F.regexp_replace(decoded, r"^\x{FEFF}", "")
+
+
 def utf8_text(content: Column) -> Column:
     """Content as UTF-8 without a leading byte-order mark; NULL if not valid UTF-8."""
     return F.regexp_replace(F.try_validate_utf8(content.cast("string")), r"^\x{FEFF}", "")
@@ -80,7 +100,7 @@ def single_byte_text(content: Column, encoding: Column) -> Column:
     """Content decoded by a known single-byte code page, else NULL.
 
     Bytes the code page leaves undefined come out as U+FFFD; see
-    :func:`decoded_text`.
+    :func:`decode_columns`.
     """
     latin = F.decode(content, "ISO-8859-1")
     page = None
@@ -90,23 +110,20 @@ def single_byte_text(content: Column, encoding: Column) -> Column:
     return F.call_function("translate", latin, F.lit(_upper_half("latin_1")), page)
 
 
-def decoded_text(encoding: Column, utf8: Column, single_byte: Column) -> Column:
-    """Text of a file from the two candidates; NULL when undecodable or unknown.
+def decode_columns(df, content: str = "content"):
+    """Add ``encoding`` and ``text`` to ``df`` (each decoding step evaluated once).
 
-    ``utf8`` and ``single_byte`` are columns computed by :func:`utf8_text` and
-    :func:`single_byte_text`, so that each decoding runs once per file.
+    ``encoding`` is 'utf-16' for both byte orders. ``text`` is NULL when the bytes are not valid or the encoding is unknown.
     """
-    return (F.when(encoding.isin(*UTF8_NAMES), utf8)
-            .when(~F.contains(single_byte, F.lit(REPLACEMENT_CHAR)), single_byte))
-
-
-def decode_columns(df, content: str = "content"):
-    """Add ``encoding`` and ``text`` to ``df`` (each decoding step evaluated once)."""
-    step1 = df.withColumn("encoding", declared_encoding(F.col(content)))
-    step2 = (step1.withColumn("_utf8", F.when(F.col("encoding").isin(*UTF8_NAMES), utf8_text(F.col(content))))
-             .withColumn("_single_byte", single_byte_text(F.col(content), F.col("encoding"))))
-    return (step2.withColumn("text", decoded_text(F.col("encoding"), F.col("_utf8"), F.col("_single_byte")))
-            .drop("_utf8", "_single_byte"))
+    bytes_, name = F.col(content), F.col("encoding")
+    known = [*UTF8_NAMES, *SINGLE_BYTE_CODECS]
+    decoder = F.coalesce(F.col("_wide"), F.when(~name.isin(*known), name))
+    candidates = (df.withColumn("_wide", wide_encoding(bytes_))
+                  .withColumn("encoding", F.when(F.col("_wide").isNotNull(), F.lit("utf-16")).otherwise(declared_encoding(bytes_)))
+                  .withColumn("_utf8", F.when(name.isin(*UTF8_NAMES), utf8_text(bytes_)))
+                  .withColumn("_other", F.coalesce(F.when(decoder.isNotNull(), jvm_text(bytes_, decoder)), single_byte_text(bytes_, name))))
+    other = F.when(~F.contains(F.col("_other"), F.lit(REPLACEMENT_CHAR)), F.col("_other"))
+    return candidates.withColumn("text", F.when(name.isin(*UTF8_NAMES), F.col("_utf8")).otherwise(other)).drop("_wide", "_utf8", "_other")
 
 
 def root_element_name(text: Column) -> Column:

@@ -5,6 +5,11 @@ first occurrence (a struct field would keep the last one). Attributes carry the
 ``_`` prefix. Values keep their surrounding blanks; entities are decoded by the
 parser. A corrupt-record column reports text that is not well-formed from its
 start to the end of the first root element.
+
+The value of an element is all text in it, whatever child elements, CDATA sections, comments
+and processing instructions lie in between. The parser gives child elements back as tags within the value, where
+they look like escaped text. So in documents with such values every '<' that is text is marked before
+parsing; afterwards the remaining tags go and the marks become '<' again.
 """
 
 from __future__ import annotations
@@ -41,6 +46,19 @@ STATUS_REPORT_SCHEMA = (
     f"{CORRUPT_COLUMN} string"
 )
 
+# Elements of both messages that hold a value.
+VALUE_ELEMENTS = ("sender", "recipient", "documentType", "messageId", "dateTime", "description")
+
+# The start of a value element whose next markup is not an end tag.
+_MARKED_UP_RE = r"<(?:[\w.-]+:)?(?:" + "|".join(VALUE_ELEMENTS) + r")(?:\s[^>]*)?>[^<]*<(?!/)"
+
+# Comments, processing instructions, CDATA sections, tags, and the text between them.
+_TOKEN_RE = r"(?s)(<!--.*?-->|<\?.*?\?>|<!\[CDATA\[.*?\]\]>|<[^<>]*>?|[^<]+)"
+_TAG_RE = r"""<(?:[^<>"]|"[^"]*")*>"""
+
+# Stands for '<' in text; where the character itself occurs, it is followed by '0' instead of '1'.
+MARK = "\uf8f0"
+
 # Lines of an order response; parsed apart, since few queries need them and they are most of a file.
 ORDER_LINES_SCHEMA = (
     "orderResponse array<struct<lineItems: array<struct<lineItem: array<struct<"
@@ -53,8 +71,39 @@ ORDER_LINES_SCHEMA = (
 WELL_FORMED_SCHEMA = f"{CORRUPT_COLUMN} string"
 
 
+def with_marks(text: Column) -> Column:
+    """The document without comments and processing instructions, its CDATA as plain text and every '<' of text marked."""
+    def token(part: Column) -> Column:
+        inner = F.substring(part, F.lit(10), F.length(part) - 12)
+        escaped = F.replace(F.replace(inner, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
+        return (F.when(part.startswith("<!--") | part.startswith("<?"), F.lit(""))
+                .when(part.startswith("<![CDATA["), F.replace(escaped, F.lit(">"), F.lit("&gt;"))).otherwise(part))
+
+    marked = F.replace(text, F.lit(MARK), F.lit(MARK + "0"))
+    plain = F.array_join(F.transform(F.regexp_extract_all(marked, F.lit(_TOKEN_RE), F.lit(1)), token), "")
+    return F.regexp_replace(plain, "&(?:lt|#0*60|#[xX]0*3[cC]);", MARK + "1")
+
+
+def without_tags(value: Column) -> Column:
+    """A value as parsed from a document :func:`with_marks`, as the text that it stands for."""
+    text = F.regexp_replace(value, _TAG_RE, "")
+    return F.replace(F.replace(text, F.lit(MARK + "1"), F.lit("<")), F.lit(MARK + "0"), F.lit(MARK))
+
+
+def _cleaned(structs: Column, *names: str) -> Column:
+    """Structs whose named fields are arrays of values, with the text of each value."""
+    def clean(struct: Column) -> Column:
+        for name in names:
+            struct = struct.withField(name, F.transform(struct[name], without_tags))
+        return struct
+    return F.transform(structs, clean)
+
+
 def parse_order_response(text: Column) -> Column:
-    return F.from_xml(text, ORDER_RESPONSE_SCHEMA, XML_OPTIONS)
+    marked = F.from_xml(with_marks(text), ORDER_RESPONSE_SCHEMA, XML_OPTIONS)
+    header = _cleaned(marked["interchangeHeader"], "sender", "recipient", "documentType")
+    return (F.when(text.rlike(_MARKED_UP_RE), marked.withField("interchangeHeader", header))
+            .otherwise(F.from_xml(text, ORDER_RESPONSE_SCHEMA, XML_OPTIONS)))
 
 
 def parse_order_lines(text: Column) -> Column:
@@ -62,7 +111,11 @@ def parse_order_lines(text: Column) -> Column:
 
 
 def parse_status_report(text: Column) -> Column:
-    return F.from_xml(text, STATUS_REPORT_SCHEMA, XML_OPTIONS)
+    marked = F.from_xml(with_marks(text), STATUS_REPORT_SCHEMA, XML_OPTIONS)
+    items = F.transform(_cleaned(marked["reportItem"], "messageId"), lambda item: item.withField(
+        "statusItem", _cleaned(item["statusItem"], "dateTime", "description")))
+    return (F.when(text.rlike(_MARKED_UP_RE), marked.withField("reportItem", items))
+            .otherwise(F.from_xml(text, STATUS_REPORT_SCHEMA, XML_OPTIONS)))
 
 
 def first(array_col: Column) -> Column:
