@@ -13,16 +13,17 @@ import functools
 import os
 import re
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from edirecon.llm.remembered import Remembered
 from edirecon.llm.textbytes import encoded, runs
 
-# Pieces up to this length are remembered, and so many of them: about 90 MB a worker.
-SHORT_PIECE = 48
-REMEMBERED = 600_000
+# So many pieces are remembered: about 150 MB a worker.
+REMEMBERED = 1_000_000
 BATCH_BYTES = 1 << 18
 
 # A word of Latin letters before an ASCII symbol, or else everything up to the next white space.
@@ -48,29 +49,16 @@ class TokenCounter:
     """Counts tokens of whole texts and remembers the counts of short pieces."""
 
     def __init__(self, tokenizer_file: str):
-        self.count_pieces = piece_counter(tokenizer_file)
-        self.known: dict[bytes, int] = {}
-
-    def _learn(self, pieces: list[bytes]) -> dict[bytes, int]:
-        counts: dict[bytes, int] = {}
-        for part in runs([len(p) for p in pieces], BATCH_BYTES):
-            counts.update(zip(pieces[part], self.count_pieces(pieces[part])))
-        return counts
+        count_pieces = piece_counter(tokenizer_file)
+        self.pieces = Remembered(lambda pieces: [count for part in runs([len(p) for p in pieces], BATCH_BYTES)
+                                                 for count in count_pieces(pieces[part])], REMEMBERED)
 
     def counts(self, texts: list[bytes]) -> list[int]:
         result: list[int] = []
         for part in runs([len(t) for t in texts]):
             split = [PIECE.findall(t) for t in texts[part]]
-            new = set().union(*split).difference(self.known)
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known = {}
-                new = set().union(*split)
-            counts = self._learn(list(new))
-            self.known.update(counts)
-            result.extend(sum(map(self.known.__getitem__, words)) for words in split)
-            for piece in new:
-                if len(piece) > SHORT_PIECE:
-                    del self.known[piece]
+            counts = iter(self.pieces.results([piece for pieces in split for piece in pieces]))
+            result.extend(sum(islice(counts, len(pieces))) for pieces in split)
         return result
 
 
