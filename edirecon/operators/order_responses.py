@@ -185,6 +185,12 @@ def unmatched_rows(routes: DataFrame) -> DataFrame:
         "path", "modification_time", "file_name", "error_number", "error_message")
 
 
+def unmatched_keys(routes: DataFrame) -> DataFrame:
+    """The registry keys that responses without a document wait for."""
+    return routes.where(F.col("error_code") == C.DOC_NOT_FOUND).select(
+        "path", "modification_time", text_key(F.col("origin_number")).alias("name_key"), F.col("origin_day").alias("doc_day"))
+
+
 def route_rows(routes: DataFrame) -> DataFrame:
     return routes.select("path", "modification_time", "file_name", "doc_id", "error_code", "action",
                          "new_state", "status_text", "report_result")

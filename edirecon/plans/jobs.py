@@ -30,6 +30,7 @@ from edirecon.config import Folders, JobOptions
 from edirecon.operators import order_responses as orr
 from edirecon.operators import status_reports as srp
 from edirecon.operators.landed import VERSION_KEY, pending, select_inbox_files, select_report_files
+from edirecon.operators.registry import registry_by_document
 from edirecon.operators.retire import ACKNOWLEDGED_OUTBOUND, HANDLED_INPUT
 from edirecon.plans import export
 from edirecon.plans.warehouse import Warehouse, new_run_id
@@ -108,23 +109,25 @@ class ImportJob:
 
     # ---- run -------------------------------------------------------------
 
-    def waiting(self, inputs: JobInputs, ledger: DataFrame, run_id: str) -> DataFrame:
-        """Raw rows of the file versions that no run has handled, however old they are.
+    def waiting(self, inputs: JobInputs, ledger: DataFrame, run_id: str, keys: DataFrame | None = None) -> DataFrame:
+        """Raw rows of the file versions that no run has handled, however old they are, or of those in ``keys`` only.
 
         The keys alone are compared with the ledger and written; the files' content is
         read only for those, and shuffled only if they are too many to broadcast.
         """
-        keys = self.select_raw(inputs.raw, inputs.folders).select(*VERSION_KEY).distinct()
+        if keys is None:
+            keys = self.select_raw(inputs.raw, inputs.folders).select(*VERSION_KEY).distinct()
         table = self.warehouse.path(f"_waiting/{run_id}")
         pending(keys, ledger).write.mode("errorifexists").parquet(table)
         return inputs.raw.join(self.spark.read.schema(keys.schema).parquet(table), VERSION_KEY, "left_semi")
 
     def plan(self, inputs: JobInputs, run_id: str | None = None, stream_id: str | None = None,
-             epoch: int | None = None, small_input: bool = False, incremental: bool = False) -> RunPlan:
+             epoch: int | None = None, small_input: bool = False, incremental: bool = False,
+             keys: DataFrame | None = None) -> RunPlan:
         """Select pending files, route them and stage the routed rows of the run.
 
         An ``incremental`` run expects few pending files among many landed ones and
-        finds them first (see ``waiting``), so it parses only those. With
+        finds them first (see ``waiting``), so it parses only those; ``keys`` narrows them further. With
         ``small_input`` (a stream's micro-batch), the ledger is first cut to the
         versions in the input: a semi-join whose small side Spark can broadcast into a
         scan of the ledger, so the ledger is not shuffled for every micro-batch.
@@ -133,7 +136,7 @@ class ImportJob:
         batch_id = self.warehouse.next_batch_id(self.given_ledger_max(inputs))
         ledger = self.warehouse.ledger(inputs.ledger)
         if incremental:
-            files = self.files(replace(inputs, raw=self.waiting(inputs, ledger, run_id)))
+            files = self.files(replace(inputs, raw=self.waiting(inputs, ledger, run_id, keys)))
         else:
             if small_input:
                 ledger = ledger.join(inputs.raw.select(*VERSION_KEY).distinct(), VERSION_KEY, "left_semi")
@@ -228,6 +231,7 @@ class OrderResponseJob(ImportJob):
             "status_reports": export.with_report_file(orr.status_report_rows(routes, texts)),
             "message_log": orr.log_rows(routes, texts),
             "ingest_errors": orr.error_rows(routes),
+            "unmatched_responses": orr.unmatched_keys(routes),
             "files_to_retire": routes.where(F.col("error_code").isNull()).select(
                 "path", F.lit(HANDLED_INPUT).alias("reason")),
             "outcomes": orr.outcome_rows(routes).select(
@@ -239,6 +243,33 @@ class OrderResponseJob(ImportJob):
         return frames
 
 
+    def retry_unmatched(self, inputs: JobInputs, new_messages: DataFrame) -> RunResult:
+        """Try responses without a document again after the registry has grown by ``new_messages``.
+
+        The keys of these responses are kept as a table and joined with the new messages alone, so
+        only files that can match now are read and parsed. For all others the failed attempt
+        is recorded again as it was.
+        """
+        run_id = new_run_id(self.job)
+        known = self.warehouse.committed("unmatched_responses")
+        unmatched = pending(known.drop("run_id", "batch_id").distinct(), self.warehouse.ledger(inputs.ledger))
+        found = registry_by_document(new_messages).select("name_key", "doc_day")
+        keys = unmatched.join(found, ["name_key", "doc_day"], "left_semi").select(*VERSION_KEY)
+        plan = self.plan(inputs, run_id, incremental=True, keys=keys)
+        self.write_effects(plan, inputs)
+        tried = plan.routes.select(*VERSION_KEY)
+        rest = unmatched.select(*VERSION_KEY).join(tried, VERSION_KEY, "left_anti")
+        for name in ("ingest_errors", "outcomes"):
+            rows = self.warehouse.committed(name).drop("run_id")
+            newest = rows.groupBy(*VERSION_KEY).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in VERSION_KEY]), "batch_id").alias("row"))
+            again = newest.join(rest, VERSION_KEY, "left_semi").select(*VERSION_KEY, "row.*")
+            self.warehouse.append(name, again.withColumn("batch_id", F.lit(plan.batch_id).cast("long")), run_id)
+        self.write_ledger(plan)
+        self.commit(plan)
+        self.deliver(inputs.folders)
+        return RunResult(run_id, plan.batch_id, self.run_outcomes(run_id))
+
+
 class StatusReportJob(ImportJob):
     """Import of status reports from the reports folder."""
 

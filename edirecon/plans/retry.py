@@ -1,8 +1,8 @@
-"""Two runs of the order-response job around a registry that grew in between.
+"""Order responses whose document was unknown, tried again once the registry has grown.
 
-Files whose document was unknown in the first run stay pending (they are not
-in the ledger) and are tried again by the second run, which sees the larger
-registry. A file now matched gets its action and enters the ledger; a file
+They stay pending (they are not in the ledger), and the keys they wait for are kept as a table. That table is
+joined with the new registry rows only, so a file is read again when it can match
+and not before. A file now matched gets its action and enters the ledger; a file
 still unmatched records one more error row.
 """
 
@@ -19,13 +19,13 @@ from edirecon.plans.jobs import JobInputs, OrderResponseJob
 
 
 def retry_after_registry_growth(job: OrderResponseJob, inputs: JobInputs, earlier_registry: DataFrame) -> DataFrame:
-    """Run once with ``earlier_registry``, then with ``inputs.registry``; compare outcomes.
+    """Run with ``earlier_registry``, then retry with the rows that ``inputs.registry`` has beyond it; compare outcomes.
 
     One row per file version unmatched in the first run: its outcome in both
     runs and the document found by the second.
     """
     first = job.run(replace(inputs, registry=earlier_registry))
-    second = job.run(inputs)
+    second = job.retry_unmatched(inputs, inputs.registry.exceptAll(earlier_registry))
     unmatched = first.outcomes.where(F.col("outcome") == C.DOC_NOT_FOUND).select(
         *VERSION_KEY, F.col("outcome").alias("outcome_run1"))
     retried = second.outcomes.select(*VERSION_KEY, F.col("outcome").alias("outcome_run2"), "doc_id")

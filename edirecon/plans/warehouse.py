@@ -37,7 +37,10 @@ SINK_SCHEMAS = {
                    "message_id string, doc_id string, log_xml string, batch_id bigint",
     "ingest_errors": "procedure_name string, path string, modification_time timestamp, file_name string, "
                      "error_code string, error_number int, error_message string, batch_id bigint",
+    "unmatched_responses": "path string, modification_time timestamp, name_key string, doc_day date, batch_id bigint",
     "files_to_retire": "path string, reason string, batch_id bigint",
+    "counted_files": "path string, modification_time timestamp",
+    "hourly_counts": "hour timestamp, description string, reports bigint",
     "planned_moves": "path string, modification_time timestamp, reason string, source string, target string",
     "archived_files": "path string, modification_time timestamp, reason string, archived_as string",
     "outcomes": "job string, path string, modification_time timestamp, file_name string, outcome string, "

@@ -481,14 +481,12 @@ def ingest_errors_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_status_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly status counts kept by a streaming aggregation, read after the stream drained."""
+    """Hourly status counts kept up to date by a stream, read after the stream drained."""
     t = Tables(spark, data_dir)
     warehouse = Warehouse.fresh(spark, "hourly-counts")
-    table = warehouse.path("hourly_status_counts")
-    query = aggregates.start_hourly_counts(streams.raw_stream(spark, table_path(data_dir, "report_files")),
-                                           t.folders, table, warehouse.path("_checkpoints/hourly"))
-    streams.run_to_end(query)
-    return aggregates.current_hourly_counts(spark, table)
+    streams.run_to_end(aggregates.start_hourly_counts(streams.raw_stream(spark, table_path(data_dir, "report_files")),
+                                                      t.folders, warehouse, warehouse.path("_checkpoints/hourly")))
+    return aggregates.current_hourly_counts(warehouse)
 
 
 # ---- outgoing status reports --------------------------------------------------

@@ -1,58 +1,46 @@
-"""Streaming aggregates over landed report files.
+"""Hourly status counts, kept up to date while report files stream in.
 
-The hourly status counts are a stateful streaming aggregation: each report
-file version is counted once (``once_per_version``, de-duplication on the version key)
-under the UTC hour of the status time it reports. No watermark is set, so a
-report landing days late still updates its hour; the state holds one counter
-per (hour, description), which grows with the calendar and the vocabulary of
-descriptions, not with the number of files.
-
-Changed counters are appended per epoch (update mode) to a changelog table;
-the current counts are, per group, the row of the greatest epoch.
+Each micro-batch counts the file versions that no earlier one has counted and appends its counts beside the
+keys of these versions, committed together. So a copy of a file is never counted again, however late it
+comes, and a report landing days late still counts in its hour. The current counts are sums over the appended
+ones; their number grows with hours and descriptions, not with files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from edirecon.config import Folders
-from edirecon.functions.values import utc_hour
-from edirecon.operators.analytics import parsed_first_items
-from edirecon.operators.landed import select_report_files
-from edirecon.plans.warehouse import Warehouse
-from edirecon.streaming.jobs import once_per_version
-from edirecon.operators.status_reports import classify_report_files, first_item_rows
-
-
-CHANGELOG = "hour timestamp, description string, reports bigint, epoch bigint"
-
+from edirecon.operators.analytics import hourly_status_counts
+from edirecon.operators.landed import VERSION_KEY, pending, select_report_files
+from edirecon.operators.status_reports import first_item_rows, report_files
+from edirecon.plans.warehouse import Warehouse, new_run_id
 
-def hourly_counts_query(raw: DataFrame, folders: Folders) -> DataFrame:
-    """Streaming (hour, description, reports) over a stream of raw report rows."""
-    versions = once_per_version(select_report_files(raw, folders))
-    items = parsed_first_items(first_item_rows(classify_report_files(versions)))
-    return items.groupBy(utc_hour(F.col("status_ts")).alias("hour"), "description").agg(
-        F.count(F.lit(1)).alias("reports"))
+STREAM_ID = "hourly_counts"
 
 
-def start_hourly_counts(raw: DataFrame, folders: Folders, table: str, checkpoint: str) -> StreamingQuery:
-    """Keep the hourly counts up to date in the changelog table ``table``."""
+def start_hourly_counts(raw: DataFrame, folders: Folders, warehouse: Warehouse, checkpoint: str) -> StreamingQuery:
+    """Start to count the report files of a stream of raw file rows."""
 
-    def append_changes(changed: DataFrame, epoch: int) -> None:
-        (changed.withColumn("epoch", F.lit(epoch).cast("long"))
-         .write.mode("append").partitionBy("epoch").parquet(table))
+    def count(batch: DataFrame, epoch: int) -> None:
+        if warehouse.is_committed(STREAM_ID, epoch):
+            return
+        run_id = new_run_id(f"{STREAM_ID}-e{epoch}")
+        keys = batch.select(*VERSION_KEY).distinct()
+        # the counted keys are first cut to those of the batch, which Spark can broadcast if they are few
+        counted = warehouse.committed("counted_files").join(keys, VERSION_KEY, "left_semi")
+        warehouse.append("counted_files", pending(keys, counted), run_id)
+        new = warehouse.raw("counted_files").where(F.col("run_id") == run_id).select(*VERSION_KEY)
+        files = report_files(batch.join(new, VERSION_KEY, "left_semi"), folders)
+        warehouse.append("hourly_counts", hourly_status_counts(first_item_rows(files)), run_id)
+        warehouse.commit(run_id, STREAM_ID, 0, STREAM_ID, epoch)
 
-    return (hourly_counts_query(raw, folders).writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint).foreachBatch(append_changes)
-            .trigger(availableNow=True).start())
+    return (select_report_files(raw, folders).writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(count).trigger(availableNow=True).start())
 
 
-def current_hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Current counts from the changelog: per group the row of its greatest epoch."""
-    changes = spark.createDataFrame([], CHANGELOG)
-    if Warehouse(spark, table).exists():
-        changes = spark.read.schema(CHANGELOG).parquet(table)
-    return (changes.groupBy("hour", "description")
-            .agg(F.max_by("reports", "epoch").alias("reports")))
+def current_hourly_counts(warehouse: Warehouse) -> DataFrame:
+    """Report files per hour of their status time and description, over all committed micro-batches."""
+    return warehouse.committed("hourly_counts").groupBy("hour", "description").agg(F.sum("reports").alias("reports"))
