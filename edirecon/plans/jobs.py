@@ -14,7 +14,9 @@ A run:
 6. writes the outgoing report files of committed runs to the outbox.
 
 Effects of a run become visible only at step 5, so a run interrupted at any
-point can simply be started again. Files with an error stay pending and are
+point can simply be started again. If another run of the job has committed since step 1, step 5
+is refused and the run starts again with what is still pending, so runs that overlap
+never handle a file twice. Files with an error stay pending and are
 tried again by the next run, which records one more error row for them.
 """
 
@@ -61,6 +63,7 @@ class RunPlan:
     routes: DataFrame
     stream_id: str | None = None
     epoch: int | None = None
+    place: int = 0
     written: list[str] = field(default_factory=list)
 
 
@@ -132,7 +135,8 @@ class ImportJob:
         versions in the input: a semi-join whose small side Spark can broadcast into a
         scan of the ledger, so the ledger is not shuffled for every micro-batch.
         """
-        run_id = run_id or new_run_id(self.job)
+        run_id = run_id or new_run_id(f"{stream_id}-e{epoch}" if stream_id else self.job)
+        place = self.warehouse.places_taken(self.job)  # before the ledger is read
         batch_id = self.warehouse.next_batch_id(self.given_ledger_max(inputs))
         ledger = self.warehouse.ledger(inputs.ledger)
         if incremental:
@@ -145,7 +149,7 @@ class ImportJob:
         staging = self.warehouse.path(f"_staging/{run_id}")
         routes.write.mode("errorifexists").parquet(staging)
         staged = self.spark.read.parquet(staging)
-        return RunPlan(self.job, run_id, batch_id, staged, stream_id, epoch)
+        return RunPlan(self.job, run_id, batch_id, staged, stream_id, epoch, place)
 
     def write_effects(self, plan: RunPlan, inputs: JobInputs, tables: list[str] | None = None) -> None:
         """Append the run's effects (all, or the named tables) under its run id."""
@@ -161,19 +165,26 @@ class ImportJob:
             F.current_timestamp().alias("handled_at"))
         self.warehouse.append("ledger", handled, plan.run_id)
 
-    def commit(self, plan: RunPlan) -> None:
-        self.warehouse.commit(plan.run_id, self.job, plan.batch_id, plan.stream_id, plan.epoch)
+    def commit(self, plan: RunPlan) -> bool:
+        """Commit the run; False if another run of the job has committed since it was planned."""
+        return self.warehouse.commit(plan.run_id, self.job, plan.batch_id, plan.stream_id, plan.epoch, plan.place)
+
+    def complete(self, inputs: JobInputs, **options) -> RunPlan:
+        """Plan a run, write its effects and commit it; again from the start if another run was faster."""
+        while True:
+            plan = self.plan(inputs, **options)
+            self.write_effects(plan, inputs)
+            self.write_ledger(plan)
+            if self.commit(plan):
+                self.deliver(inputs.folders)
+                return plan
 
     def deliver(self, folders: Folders) -> None:
         """Do what a committed run still owes outside the warehouse; safe to repeat."""
 
     def run(self, inputs: JobInputs, incremental: bool = False) -> RunResult:
         """Plan, write every effect, write the ledger, commit, deliver."""
-        plan = self.plan(inputs, incremental=incremental)
-        self.write_effects(plan, inputs)
-        self.write_ledger(plan)
-        self.commit(plan)
-        self.deliver(inputs.folders)
+        plan = self.complete(inputs, incremental=incremental)
         return RunResult(plan.run_id, plan.batch_id, self.run_outcomes(plan.run_id))
 
     def run_outcomes(self, run_id: str) -> DataFrame:
@@ -250,12 +261,11 @@ class OrderResponseJob(ImportJob):
         only files that can match now are read and parsed. For all others the failed attempt
         is recorded again as it was.
         """
-        run_id = new_run_id(self.job)
         known = self.warehouse.committed("unmatched_responses")
         unmatched = pending(known.drop("run_id", "batch_id").distinct(), self.warehouse.ledger(inputs.ledger))
         found = registry_by_document(new_messages).select("name_key", "doc_day")
         keys = unmatched.join(found, ["name_key", "doc_day"], "left_semi").select(*VERSION_KEY)
-        plan = self.plan(inputs, run_id, incremental=True, keys=keys)
+        plan = self.plan(inputs, incremental=True, keys=keys)
         self.write_effects(plan, inputs)
         tried = plan.routes.select(*VERSION_KEY)
         rest = unmatched.select(*VERSION_KEY).join(tried, VERSION_KEY, "left_anti")
@@ -263,11 +273,12 @@ class OrderResponseJob(ImportJob):
             rows = self.warehouse.committed(name).drop("run_id")
             newest = rows.groupBy(*VERSION_KEY).agg(F.max_by(F.struct(*[c for c in rows.columns if c not in VERSION_KEY]), "batch_id").alias("row"))
             again = newest.join(rest, VERSION_KEY, "left_semi").select(*VERSION_KEY, "row.*")
-            self.warehouse.append(name, again.withColumn("batch_id", F.lit(plan.batch_id).cast("long")), run_id)
+            self.warehouse.append(name, again.withColumn("batch_id", F.lit(plan.batch_id).cast("long")), plan.run_id)
         self.write_ledger(plan)
-        self.commit(plan)
+        if not self.commit(plan):
+            return self.retry_unmatched(inputs, new_messages)
         self.deliver(inputs.folders)
-        return RunResult(run_id, plan.batch_id, self.run_outcomes(run_id))
+        return RunResult(plan.run_id, plan.batch_id, self.run_outcomes(plan.run_id))
 
 
 class StatusReportJob(ImportJob):

@@ -2,13 +2,15 @@
 
 Every table lives in its own folder under one root and is partitioned by
 ``run_id``. A run appends its rows to a partition of its own and, last of all,
-appends one row to the ``commits`` table. Readers see only rows of committed
+adds one small file to the ``commits`` folder. Readers see only rows of committed
 runs. Hence:
 
 * an interrupted run leaves no visible effect (its partitions are never
   committed), and running again writes a complete new run;
 * nothing is ever overwritten or deleted, so a replay cannot lose data;
-* a stream epoch that was committed is recognised and skipped on replay.
+* a stream epoch that was committed is recognised and skipped on replay;
+* of two runs that started from the same state only one can commit: both want the same file name,
+  and a file system gives a name once. The other run starts again from the new state.
 
 The root should be a shared, durable folder (the cluster's checkpoint folder
 or a table location), never a machine-local one.
@@ -17,10 +19,12 @@ or a table location), never a machine-local one.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -113,24 +117,56 @@ class Warehouse:
     # ---- writing ----------------------------------------------------------
 
     def append(self, name: str, df: DataFrame, run_id: str) -> None:
-        """Append the rows of one run to table ``name`` (invisible until commit)."""
+        """Append the rows of one run to table ``name`` (invisible until commit).
+
+        They go straight into the run's own partition folder: writers that share an output folder disturb each other.
+        """
         cols = [f.split()[0] for f in SINK_SCHEMAS[name].split(", ")]
-        (df.select(*cols).withColumn("run_id", F.lit(run_id))
-         .write.mode("append").partitionBy("run_id").parquet(self.path(name)))
+        df.select(*cols).write.mode("append").parquet(f"{self.path(name)}/run_id={run_id}")
+
+    def _claim(self, name: str, content: str) -> bool:
+        """Create a file with its content in one step; False if another process has the name already."""
+        jvm = self.spark.sparkContext._jvm
+        target = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f"_{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
+        out.write(bytearray(content.encode("utf-8")))
+        out.close()
+        local = lambda path: jvm.java.io.File(path.toUri().getPath()).toPath()
+        try:
+            if fs.getScheme() != "file":
+                return fs.rename(draft, target)  # refused if the target exists
+            jvm.java.nio.file.Files.createLink(local(target), local(draft))
+            return True
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+                raise
+            return False
+        finally:
+            fs.delete(draft, False)
 
     def commit(self, run_id: str, job: str, batch_id: int, stream_id: str | None = None,
-               epoch: int | None = None) -> None:
-        """Make a run visible. Must be the last write of the run."""
-        row = [(run_id, job, int(batch_id), stream_id, epoch, dt.datetime.now(dt.timezone.utc))]
-        self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.path("commits"))
+               epoch: int | None = None, place: int | None = None) -> bool:
+        """Make a run visible. Must be the last write of the run.
+
+        ``place`` is the number of the job's commits that the run has taken into account. If another
+        run has taken the next place in the meantime, nothing happens and the result is False.
+        """
+        row = {"run_id": run_id, "job": job, "batch_id": int(batch_id), "stream_id": stream_id, "epoch": epoch,
+               "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
+        return self._claim(f"commits/{run_id if place is None else f'{job}-{place:09d}'}.json", json.dumps(row))
+
+    def places_taken(self, job: str) -> int:
+        """Number of commits of a job that takes places."""
+        return self.commits().where(F.col("job") == job).count()
 
     # ---- reading ----------------------------------------------------------
 
     def commits(self) -> DataFrame:
         if not self._exists(self.path("commits")):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path("commits"))
+        return self.spark.read.schema(COMMIT_SCHEMA).json(self.path("commits"))
 
     def raw(self, name: str) -> DataFrame:
         """All rows of a table, committed or not, with their run_id."""
@@ -178,13 +214,14 @@ class Warehouse:
         return given.select(*ours.columns).unionByName(ours)
 
     def next_batch_id(self, given_max: int | None = None) -> int:
-        """One more than the greatest batch id of the committed runs and ``given_max``.
+        """A batch id of its own for a run, above those of the committed runs and ``given_max``.
 
         Every run's batch id is in the small commits table, so the (large)
         ledger is not scanned; ``given_max`` is the greatest batch id of a
-        ledger kept elsewhere.
+        ledger kept elsewhere. Runs that start together get different ids.
         """
         runs = self.commits().where(~F.col("job").startswith(SNAPSHOT_JOB))
-        top = runs.agg(F.max("batch_id")).first()[0]
-        candidates = [v for v in (top, given_max) if v is not None]
-        return max(candidates) + 1 if candidates else 1
+        batch_id = max(runs.agg(F.max("batch_id")).first()[0] or 0, given_max or 0) + 1
+        while not self._claim(f"_batch_ids/{batch_id}", ""):
+            batch_id += 1
+        return batch_id

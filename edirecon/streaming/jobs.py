@@ -29,7 +29,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from edirecon.operators.landed import VERSION_KEY
 from edirecon.plans.jobs import ImportJob, JobInputs
-from edirecon.plans.warehouse import new_run_id
 from edirecon.sources.tables import RAW_FILE_SCHEMA
 
 
@@ -78,13 +77,7 @@ class JobStream:
         if warehouse.is_committed(self.stream_id, epoch):
             self.job.deliver(self.inputs.folders)
             return
-        inputs = replace(self.inputs, raw=batch)
-        plan = self.job.plan(inputs, run_id=new_run_id(f"{self.stream_id}-e{epoch}"),
-                             stream_id=self.stream_id, epoch=epoch, small_input=True)
-        self.job.write_effects(plan, inputs)
-        self.job.write_ledger(plan)
-        self.job.commit(plan)
-        self.job.deliver(self.inputs.folders)
+        self.job.complete(replace(self.inputs, raw=batch), stream_id=self.stream_id, epoch=epoch, small_input=True)
 
     def start(self, raw: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         """Start the stream over ``raw`` (a streaming DataFrame of raw file rows)."""
