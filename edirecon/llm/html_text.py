@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -36,6 +37,10 @@ BLOCK = frozenset(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
     "blockquote pre figure figcaption address details summary hr nav header footer aside form fieldset".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that are made for the main text; their classes only say what else they hold or where they lie.
+CONTENT = frozenset(["article", "main"])
+# Before a marking word, these say that the element is laid out with or without such a part: "with-sidebar".
+BESIDE = re.compile(r"\b(?:with|without|has|no)[-_]?[a-z]+")
 # Elements without text, or with nothing but links, have no density and are never content of their own.
 LEAST_DENSITY = 1e-9
 # A start tag here closes an open element of the named kinds first.
@@ -61,13 +66,16 @@ def is_noise(tag: str, attributes: str) -> bool:
         return True
     if not attributes or tag in ("body", "html"):
         return False
+    if HIDDEN.search(attributes):
+        return True
     words = " ".join(a or b or c for a, b, c in ROLE.findall(attributes)).lower()
-    return bool(HIDDEN.search(attributes)) or not NOISE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+    return tag not in CONTENT and not NOISE_WORDS.isdisjoint(re.split(r"[^a-z]+", BESIDE.sub(" ", words)))
 
 
 def tree(page: str) -> Node:
     """Element tree of a page; unclosed and misplaced tags are tolerated as browsers do."""
     root = node = Node("html", None, False)
+    open_tags: Counter[str] = Counter()
     skip_to = 0
     for token in TOKEN.finditer(page):
         if token.start() < skip_to:
@@ -79,19 +87,23 @@ def tree(page: str) -> Node:
             continue
         name = name.lower()
         if token[1]:
-            above = node
-            while above is not None and above.tag != name:
-                above = above.parent
-            if above is not None and above.parent is not None:
-                node = above.parent
+            if open_tags[name]:
+                while node.tag != name:
+                    open_tags[node.tag] -= 1
+                    node = node.parent
+                open_tags[name] -= 1
+                node = node.parent
             continue
         closes = CLOSES.get(name)
-        if closes:
+        if closes and any(open_tags[tag] for tag in closes):
             above = node
-            while above is not None and above.tag not in closes and above.tag not in SCOPES:
+            while above.tag not in closes and above.tag not in SCOPES:
                 above = above.parent
-            while above is not None and above.tag in closes and above.parent is not None:
-                node = above = above.parent
+            while above.tag in closes:
+                above = above.parent
+                while node is not above:
+                    open_tags[node.tag] -= 1
+                    node = node.parent
         if name == "html" and node is root:
             continue
         child = Node(name, node, is_noise(name, token[3]))
@@ -101,9 +113,27 @@ def tree(page: str) -> Node:
             skip_to = end.end() if end else len(page)
         elif name not in VOID and not token[3].endswith("/"):
             node = child
+            open_tags[name] += 1
     return root
 
 
+def release_wrappers(root: Node) -> None:
+    """Take the mark from elements around the page's text: they hold most of it, and its article, main part or title."""
+    order = [root]
+    for node in order:
+        order.extend(child for child in node.children if isinstance(child, Node))
+    sizes, titled = {}, set()
+    for node in reversed(order):
+        children = [child for child in node.children if isinstance(child, Node)]
+        sizes[node] = sum(sizes[child] for child in children) + (0 if node.tag in RAW else sum(
+            len(text.strip()) for text in node.children if isinstance(text, str)))
+        if node.tag in ("article", "main", "h1") or not titled.isdisjoint(children):
+            titled.add(node)
+    for node in order:
+        if node.noise and node in titled and 2 * sizes[node] > sizes[root]:
+            node.noise = False
+
+
 def measure(root: Node) -> list[Node]:
     """Fill in counts and densities; all elements, parents first."""
     order, waiting = [], [root]
@@ -165,6 +195,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     root = tree(page)
+    release_wrappers(root)
     order = measure(root)
     best = max((n for n in order if not n.noise), key=lambda n: n.total)
     if best.total == 0:
@@ -174,30 +205,25 @@ def main_text(page: str | None) -> str:
     while above is not None and above.tag not in ("article", "main"):
         above = above.parent
     best = above or best
-    threshold, above = math.inf, best
-    while above is not None and above.tag != "html":
-        threshold = min(threshold, above.density)
+    threshold, above, around = math.inf, best, set()
+    while above is not None:
+        if above.tag != "html":
+            threshold = min(threshold, above.density)
+        around.add(above)
         above = above.parent
     inside, chosen = {best}, []
     for node in order:
         if node.parent in inside and node is not best:
             inside.add(node)
-        elif node is best or (not node.noise and not holds(node, best) and (
+        elif node is best or (not node.noise and node not in around and (
                 node.density >= max(threshold, LEAST_DENSITY) or (node.tag in HEADINGS and node.parent is best.parent))):
             inside.add(node)
             chosen.append(node)
     return "\n".join(text for node in chosen for text in blocks(node))
 
 
-def holds(node: Node, other: Node) -> bool:
-    """Whether ``other`` lies below ``node``."""
-    while other is not None and other is not node:
-        other = other.parent
-    return other is node
-
-
 def extract(pages: DataFrame) -> DataFrame:
-    """One row per page: page_id, url, text, n_chars (code points). Null and empty pages have an empty text."""
+    """One row per page: page_id, url, text, n_chars (code points). Null and empty pages have an empty text; repeated rows give repeated rows."""
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [main_text(page) if isinstance(page, str) else "" for page in batch["html"]]

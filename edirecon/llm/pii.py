@@ -123,8 +123,8 @@ N_FEATURES = 11
 VALUES = 64
 
 
-def shapes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Feature values of each word, one column per feature."""
+def shapes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Feature values of each word, one column per feature; only words of the same line are neighbours."""
     counts = []
     for table in CLASSES:
         sums = np.zeros(len(data) + 1, dtype=np.int32)
@@ -139,9 +139,9 @@ def shapes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     around = []
     for values in (shape, kind * 4 + np.minimum(ats, 1) * 2 + (digits > 0)):
         for step in (-1, 1, 2):
-            moved = np.roll(values, -step)
+            moved = np.where(np.roll(lines, -step) == lines, np.roll(values, -step), VALUES - 1)
             moved[:max(0, -step)] = VALUES - 1
-            moved[len(moved) - max(0, step):] = VALUES - 1
+            moved[max(0, len(moved) - max(0, step)):] = VALUES - 1
             around.append(moved)
     return np.stack([*own, *around], axis=1) if len(starts) else np.zeros((0, N_FEATURES), dtype=np.int64)
 
@@ -188,7 +188,7 @@ def labelled_lines() -> list[tuple[np.ndarray, np.ndarray]]:
         labels = np.zeros(len(starts), dtype=np.int64)
         for a, b, label in spans:
             labels[(starts < b) & (ends > a)] = label
-        result.append((shapes(data, starts, ends), labels))
+        result.append((shapes(data, starts, ends, np.zeros(len(starts))), labels))
     return result
 
 
@@ -227,8 +227,8 @@ def field_spans(texts: list[bytes], model: tuple[np.ndarray, np.ndarray]) -> dic
     starts, ends = word_spans(data, WHITE)
     if not len(starts):
         return {}
-    scores = emissions(shapes(data, starts, ends), model[0])
     breaks = np.cumsum(np.concatenate([[0], data == 10]))[starts]
+    scores = emissions(shapes(data, starts, ends, breaks), model[0])
     first = np.flatnonzero(np.concatenate([[True], np.diff(breaks) > 0]))
     length = np.diff(np.append(first, len(starts)))
     pieces = (length - 1) // LONGEST_LINE + 1
@@ -272,7 +272,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document with the pattern spans counted by kind and hashed, and all spans listed.
 
     Columns: doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans. A span is written
-    kind:start:end in code points, end exclusive, ordered by start, then kind. A null text counts as empty.
+    kind:start:end in code points, end exclusive, ordered by start, then kind. A null text counts as empty; repeated rows give repeated rows. The spans of a
+    text depend on nothing but the text.
     """
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = trained()

@@ -2,7 +2,7 @@
 
 The kernel compares two words by their common subsequences of three bytes, which may
 have gaps; a gap lowers a subsequence's weight. A word with an inserted, dropped or changed
-character so stays close to its plain form. Landmarks are the words that tell the toxic
+character so stays close to its plain form. Words broken up by signs or blanks are compared in one piece as well. Landmarks are the words that tell the toxic
 from the other labelled texts best. A text is described by its closest word to each landmark,
 mapped into the kernel's space by the landmarks' own kernel matrix (Nyström), and a linear
 support vector machine separates the classes there. Its margin becomes a probability by a logistic fit.
@@ -12,6 +12,7 @@ Only the text is read; no other column takes part in a score.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -130,11 +131,21 @@ def trimmed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
     return starts, ends
 
 
+# Words with signs between their letters, and single letters set apart; any other byte counts as a letter, as it is part of one.
+BROKEN_UP = re.compile(rb"[A-Za-z\x80-\xff]+(?:[!-/:-@\[-`{-~]{1,3}[A-Za-z\x80-\xff]+)+|(?<!\S)(?:[A-Za-z] ){2,}[A-Za-z](?!\S)")
+NO_LETTERS = bytes([*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F), 0x20])
+
+
+def with_plain_forms(text: bytes) -> bytes:
+    """The text and, after it, its broken-up words in one piece, so that inserted signs cost no similarity."""
+    return b" ".join([text, *(word.translate(None, NO_LETTERS) for word in BROKEN_UP.findall(text))])
+
+
 def text_features(texts: list[bytes], landmarks: Landmarks) -> np.ndarray:
     """Similarity of each text's closest word to each landmark."""
     features = np.zeros((len(texts), len(landmarks.words)))
     for part in runs([len(t) for t in texts], 2 << 20):
-        data, bounds = flat(texts[part])
+        data, bounds = flat(list(map(with_plain_forms, texts[part])))
         data = lower_ascii(data)
         starts, ends = trimmed(data, *word_spans(data, WHITE))
         _, first, word = np.unique(PrefixHash(data).spans(starts, ends), return_index=True, return_inverse=True)
