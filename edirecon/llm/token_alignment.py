@@ -33,8 +33,8 @@ from edirecon.llm.tables import keep
 from edirecon.llm.textbytes import runs
 
 # Texts of about so many bytes form a block, and so many units are remembered by a Python worker.
-BLOCK_BYTES = 4 << 20
-REMEMBERED_UNITS = 450_000
+BLOCK_BYTES = 8 << 20
+REMEMBERED_UNITS = 800_000
 
 # A pair of ids as one number: first id * PAIR_BASE + second id.
 PAIR_BASE = 1 << 24
@@ -144,9 +144,10 @@ class Aligner:
     def document(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
         """The same of a whole text with a blank in front; nothing if the text is empty or the bytes differ."""
         units = self.units.results(UNIT.findall(" " + text)) if text else []
-        if not units or CHANGED in units:
+        columns = list(zip(*units))
+        if not columns:  # no unit, or one that is CHANGED and so has no columns
             return 0, 0, 0, "", np.zeros(0, np.int64)
-        n_a, n_b, n_groups, texts, pairs = zip(*units)
+        n_a, n_b, n_groups, texts, pairs = columns
         return (sum(n_a), sum(n_b), sum(n_groups), hashlib.sha256(";".join(texts).encode()).hexdigest(),
                 np.frombuffer(b"".join(pairs), np.int64))
 

@@ -13,8 +13,9 @@ import functools
 import os
 import re
 from collections.abc import Callable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -27,7 +28,10 @@ REMEMBERED = 1_000_000
 BATCH_BYTES = 1 << 18
 
 # A word of Latin letters before an ASCII symbol, or else everything up to the next white space.
-PIECE = re.compile(rb"(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++(?=[!-&(-/:-@\[-`{-~])|\S+")
+PIECE = re.compile(rb"(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++(?:(?=[!-&(-/:-@\[-`{-~])|\S*+)|\S++")
+
+# A word that stands between pieces when many are encoded as one text; it is a token of its own.
+BETWEEN = "☮"
 
 
 
@@ -40,8 +44,21 @@ def piece_counter(tokenizer_file: str) -> Callable[[list[bytes]], list[int]]:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda pieces: [len(e) for e in tokenizer.encode_batch_fast(
-            [p.decode("utf-8") for p in pieces], add_special_tokens=False)]
+        encode = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        mark = encode(BETWEEN)
+        if len(mark) != 1:
+            raise ValueError(f"no token of its own for {BETWEEN}: {tokenizer_file}")
+
+        def counts(pieces: list[bytes]) -> list[int]:
+            if not pieces:
+                return []
+            ids = np.array(encode(f" {BETWEEN} ".encode().join([*pieces, b""]).decode()))
+            ends = np.flatnonzero(ids == mark[0])
+            if len(ends) != len(pieces):  # a piece holds the mark itself
+                return [len(encode(piece.decode("utf-8"))) for piece in pieces]
+            return (np.diff(ends, prepend=-1) - 1).tolist()
+
+        return counts
     raise ValueError(f"no white-space-free tokenizer: {tokenizer_file}")
 
 
@@ -57,7 +74,7 @@ class TokenCounter:
         result: list[int] = []
         for part in runs([len(t) for t in texts]):
             split = [PIECE.findall(t) for t in texts[part]]
-            counts = iter(self.pieces.results([piece for pieces in split for piece in pieces]))
+            counts = iter(self.pieces.results(list(chain.from_iterable(split))))
             result.extend(sum(islice(counts, len(pieces))) for pieces in split)
         return result
 
