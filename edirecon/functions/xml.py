@@ -14,6 +14,8 @@ parsing; afterwards the remaining tags go and the marks become '<' again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -99,11 +101,22 @@ def _cleaned(structs: Column, *names: str) -> Column:
     return F.transform(structs, clean)
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return first(F.transform(F.array(value), use))
+
+
+def _parsed(text: Column, schema: str, clean: Callable[[Column], Column]) -> Column:
+    """The parsed document; ``clean`` gets the ones with marked-up values."""
+    def parse(marked: Column) -> Column:
+        document = F.from_xml(F.when(marked, with_marks(text)).otherwise(text), schema, XML_OPTIONS)
+        return _with(document, lambda parsed: F.when(marked, clean(parsed)).otherwise(parsed))
+    return _with(text.rlike(_MARKED_UP_RE), parse)
+
+
 def parse_order_response(text: Column) -> Column:
-    marked = F.from_xml(with_marks(text), ORDER_RESPONSE_SCHEMA, XML_OPTIONS)
-    header = _cleaned(marked["interchangeHeader"], "sender", "recipient", "documentType")
-    return (F.when(text.rlike(_MARKED_UP_RE), marked.withField("interchangeHeader", header))
-            .otherwise(F.from_xml(text, ORDER_RESPONSE_SCHEMA, XML_OPTIONS)))
+    return _parsed(text, ORDER_RESPONSE_SCHEMA, lambda document: document.withField(
+        "interchangeHeader", _cleaned(document["interchangeHeader"], "sender", "recipient", "documentType")))
 
 
 def parse_order_lines(text: Column) -> Column:
@@ -111,11 +124,10 @@ def parse_order_lines(text: Column) -> Column:
 
 
 def parse_status_report(text: Column) -> Column:
-    marked = F.from_xml(with_marks(text), STATUS_REPORT_SCHEMA, XML_OPTIONS)
-    items = F.transform(_cleaned(marked["reportItem"], "messageId"), lambda item: item.withField(
-        "statusItem", _cleaned(item["statusItem"], "dateTime", "description")))
-    return (F.when(text.rlike(_MARKED_UP_RE), marked.withField("reportItem", items))
-            .otherwise(F.from_xml(text, STATUS_REPORT_SCHEMA, XML_OPTIONS)))
+    def clean(item: Column) -> Column:
+        return item.withField("statusItem", _cleaned(item["statusItem"], "dateTime", "description"))
+    return _parsed(text, STATUS_REPORT_SCHEMA, lambda document: document.withField(
+        "reportItem", F.transform(_cleaned(document["reportItem"], "messageId"), clean)))
 
 
 def first(array_col: Column) -> Column:

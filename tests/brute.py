@@ -29,21 +29,31 @@ def read_rows(path: str) -> list[dict]:
     return pq.read_table(path).to_pylist()
 
 
+# First bytes of UTF-16 content: a byte-order mark, or the characters '<?'.
+WIDE = {b"\xff\xfe": "utf-16-le", b"<\0?\0": "utf-16-le", b"\xfe\xff": "utf-16-be", b"\0<\0?": "utf-16-be"}
+
+
+def wide_codec(content: bytes) -> str | None:
+    return next((codec for start, codec in WIDE.items() if content.startswith(start)), None)
+
+
 def encoding_of(content: bytes) -> str:
+    if wide_codec(content):
+        return "utf-16"
     m = DECL_RE.match(content)
     return m.group(1).decode("ascii").lower() if m else "utf-8"
 
 
 def decode(content: bytes) -> str | None:
     enc = encoding_of(content)
-    codec = CODECS.get(enc)
+    codec = wide_codec(content) or CODECS.get(enc)
     if codec is None:
         return None
     try:
         text = codecs.decode(content, codec)
     except UnicodeDecodeError:
         return None
-    if codec == "utf-8" and text.startswith("﻿"):
+    if codec.startswith("utf-") and text.startswith("﻿"):
         text = text[1:]
     return text
 
