@@ -56,3 +56,26 @@ def ambiguous_documents(registry: DataFrame) -> DataFrame:
             .groupBy(text_key(F.col("doc_name")).alias("name_key"), utc_day(F.col("doc_date")).alias("doc_day"))
             .agg(F.sort_array(F.collect_set("doc_id")).alias("doc_ids"), F.sort_array(F.collect_set("doc_name")).alias("doc_names"))
             .where(F.size("doc_ids") >= 2))
+
+
+KNOWN, HELD_ID, HELD_NUMBER, ADDED = "known", "held_id", "held_number", "added"
+
+
+def merge_states(branch: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each distinct message of ``branch`` with what happens to it when the branch joins the registry.
+
+    known: the registry has the same row. held_id: its message id names several documents in both tables
+    together. held_number: its number and day do. added: none of these, so no lookup that found a
+    document before can find another one through it.
+    """
+    both = branch.select(*REGISTRY_COLUMNS, F.lit(True).alias("ours")).unionByName(
+        registry.select(*REGISTRY_COLUMNS, F.lit(False).alias("ours")))
+    rows = both.groupBy(*REGISTRY_COLUMNS).agg(F.bool_or("ours").alias("ours"), F.bool_and("ours").alias("new")).where("ours")
+    shared_ids = (both.groupBy("message_id").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest"))
+                  .where("least != greatest").select("message_id", F.lit(True).alias("shared_id")))
+    shared_numbers = ambiguous_documents(both).select("name_key", "doc_day", F.lit(True).alias("shared_number"))
+    state = (F.when(~F.col("new"), KNOWN).when(F.col("shared_id"), HELD_ID).when(F.col("shared_number"), HELD_NUMBER)
+             .otherwise(ADDED))
+    keyed = rows.withColumns({"name_key": text_key(F.col("doc_name")), "doc_day": utc_day(F.col("doc_date"))})
+    return (keyed.join(shared_ids, "message_id", "left").join(shared_numbers, ["name_key", "doc_day"], "left")
+            .select(*REGISTRY_COLUMNS, state.alias("state")))

@@ -9,6 +9,7 @@ runs. Hence:
   committed), and running again writes a complete new run;
 * nothing is ever overwritten or deleted, so a replay cannot lose data;
 * a stream epoch that was committed is recognised and skipped on replay;
+* a committed run can be withdrawn by one more file, after which readers no longer see its rows;
 * of two runs that started from the same state only one can commit: both want the same file name,
   and a file system gives a name once. The other run starts again from the new state.
 
@@ -51,12 +52,19 @@ SINK_SCHEMAS = {
                 "message_id string, doc_id string, doc_type string, new_state int, status_text string, "
                 "status_time string, batch_id bigint",
     "ledger": "path string, modification_time timestamp, job string, batch_id bigint, handled_at timestamp",
+    "registry": "message_id string, doc_id string, doc_type string, doc_name string, doc_date timestamp, message_filename string",
+    "branch_states": "message_id string, doc_id string, doc_type string, doc_name string, doc_date timestamp, "
+                     "message_filename string, state string",
+    "held_messages": "message_id string, doc_id string, doc_type string, doc_name string, doc_date timestamp, "
+                     "message_filename string, state string",
     "doc_status_current": "doc_id string, doc_type string, status_text string, status_time string, source string",
     "store_request_current": "strqt_id string, state int, changed boolean",
 }
 
 # Commit job names of published snapshots start with this prefix.
 SNAPSHOT_JOB = "snapshot:"
+# Commits under this name take back the run that they name.
+WITHDRAWN = "withdrawn"
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -157,13 +165,25 @@ class Warehouse:
                "committed_at": dt.datetime.now(dt.timezone.utc).isoformat()}
         return self._claim(f"commits/{run_id if place is None else f'{job}-{place:09d}'}.json", json.dumps(row))
 
+    def withdraw(self, run_id: str) -> None:
+        """Take back a committed run: its rows are no longer read, its files are pending again. Repeating it changes nothing."""
+        if self.history().where(F.col("run_id") == run_id).isEmpty():
+            raise ValueError(f"run {run_id} was never committed")
+        self._claim(f"commits/{WITHDRAWN}-{run_id}.json", json.dumps({"run_id": run_id, "job": WITHDRAWN}))
+
     def places_taken(self, job: str) -> int:
-        """Number of commits of a job that takes places."""
-        return self.commits().where(F.col("job") == job).count()
+        """Number of commits of a job that takes places, withdrawn ones included."""
+        return self.history().where(F.col("job") == job).count()
 
     # ---- reading ----------------------------------------------------------
 
     def commits(self) -> DataFrame:
+        """Commits of the runs that count."""
+        history = self.history()
+        return history.join(history.where(F.col("job") == WITHDRAWN).select("run_id"), "run_id", "left_anti")
+
+    def history(self) -> DataFrame:
+        """All commits ever made, those of withdrawn runs and the withdrawals included."""
         if not self._exists(self.path("commits")):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
         return self.spark.read.schema(COMMIT_SCHEMA).json(self.path("commits"))
@@ -182,12 +202,12 @@ class Warehouse:
 
     def is_committed(self, stream_id: str, epoch: int) -> bool:
         """Whether a stream's epoch was committed (a one-row check)."""
-        hits = self.commits().where((F.col("stream_id") == stream_id) & (F.col("epoch") == epoch)).limit(1)
+        hits = self.history().where((F.col("stream_id") == stream_id) & (F.col("epoch") == epoch)).limit(1)
         return hits.count() > 0
 
     def committed_epochs(self, stream_id: str) -> set[int]:
         """Epochs of a stream that were committed (a small set, one row per micro-batch)."""
-        rows = self.commits().where(F.col("stream_id") == stream_id).select("epoch").distinct().collect()
+        rows = self.history().where(F.col("stream_id") == stream_id).select("epoch").distinct().collect()
         return {r.epoch for r in rows}
 
     def publish(self, name: str, df: DataFrame) -> str:
@@ -220,7 +240,7 @@ class Warehouse:
         ledger is not scanned; ``given_max`` is the greatest batch id of a
         ledger kept elsewhere. Runs that start together get different ids.
         """
-        runs = self.commits().where(~F.col("job").startswith(SNAPSHOT_JOB))
+        runs = self.history().where(~F.col("job").startswith(SNAPSHOT_JOB))
         batch_id = max(runs.agg(F.max("batch_id")).first()[0] or 0, given_max or 0) + 1
         while not self._claim(f"_batch_ids/{batch_id}", ""):
             batch_id += 1

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edirecon import config as C
-from edirecon.operators import analytics, audit, landed, order_lines, retire, state
+from edirecon.operators import analytics, audit, backlog, landed, order_lines, retire, state, suggestions
 from edirecon.operators import order_responses as orr
 from edirecon.operators import registry as reg
 from edirecon.operators import status_reports as srp
-from edirecon.plans import export, incremental, jobs
+from edirecon.plans import export, incremental, jobs, merge
 from edirecon.plans.warehouse import Warehouse, scratch_root
 from edirecon.sources.tables import Tables, table_path
 from edirecon.streaming import aggregates
@@ -96,6 +96,12 @@ def ambiguous_document_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reg.ambiguous_documents(t.registry.unionByName(t.table("branch_messages")))
 
 
+def merge_branch_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the branch stores' messages into a new registry; what happened to each of them."""
+    t = Tables(spark, data_dir)
+    return merge.merge_branch(Warehouse.fresh(spark, "registry"), t.table("branch_messages"), t.registry)
+
+
 # ---- housekeeping ------------------------------------------------------------
 
 def folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +117,24 @@ def outbox_dispatch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.files_to_send(t.table("outgoing_reports"), t.table("outbox_transfers"), t.handled_files)
 
 
+def acknowledgement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order responses whose status reports are missing, unsent, repeated or uncalled for."""
+    t = Tables(spark, data_dir)
+    return audit.acknowledgements(_order_routes(t), t.table("outgoing_reports"), t.table("outbox_transfers"), t.handled_files)
+
+
+def suggest_unmatched_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that order responses without a match probably answer, nearest date first."""
+    t = Tables(spark, data_dir)
+    return suggestions.suggest_documents(_order_routes(t), t.registry)
+
+
+def order_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders sent, answered and open on each day, and the oldest open one."""
+    t = Tables(spark, data_dir)
+    return backlog.backlog_by_day(t.registry, _order_routes(t))
+
+
 def stalled_documents(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc),
                       max_age: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """Sent orders without an answer whose latest news is older than ``max_age``."""
