@@ -5,9 +5,10 @@ Every byte is coded as eight binary decisions. For each decision and each contex
 estimates of all depths: a context's weight against its longer contexts is how well
 either coded the training texts. The result is the code length of a text in decimal logarithms.
 
-The counts cover all training texts, and every context is kept, however rare. Spark sums the counts and mixes
-the estimates depth by depth in tables with one row per context and decision, so the model grows with
-the corpus and no process holds it whole. The texts lie in compressed blocks; the byte strings that
+The counts cover all training texts, and every context is kept, however rare. Spark sums the counts of byte
+strings and deals them out by the last ``SHARED`` bytes of their context; each task mixes the longer contexts of its
+strings, and tables with one row per context and decision mix the shorter ones. So the model grows with the corpus
+and no process holds it whole. The texts lie in compressed blocks; the byte strings that
 occur in each part of them are joined with their probabilities, which then return to that part.
 
 The baseline adds up log10((c + 0.1) / (N + 0.1 (V + 1))) over the words and the end of a text. The
@@ -17,7 +18,8 @@ The baseline adds up log10((c + 0.1) / (N + 0.1 (V + 1))) over the words and the
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -35,11 +37,13 @@ WHITE = word_table(b"\t\n\v\f\r ")
 # Texts lie this far apart, so that no context reaches into the previous text; a line feed codes the end.
 GAP = b"\n" * DEPTH
 END = np.uint64(0)
-# Distinct strings of so many blocks are gathered before they are merged.
-MERGED_BLOCKS = 16
+# Contexts longer than this are worked out beside each other within a task.
+SHARED = 3
+SLICE_STRINGS = 1 << 19
 
 PARTS = ("row bigint, doc_id bigint, word bigint, times bigint, n_tokens bigint, n_known bigint, "
          "base double, score double")
+CONTEXTS = "context bigint, node int, zeros bigint, ones bigint, weight double, coded double"
 
 
 def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,37 +83,102 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(F.col("times") >= (int(fits.iloc[-1]) if len(fits) else np.iinfo(np.int64).max))
 
 
-def log_gamma(x: Column) -> Column:
-    """Logarithm of the gamma function for positive numbers."""
+def log_gamma(x, log: Callable):
+    """Logarithm of the gamma function for positive numbers: columns with ``F.log``, arrays with ``np.log``."""
     shifted = x + 6
     product = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5)
-    return ((shifted - 0.5) * F.log(shifted) - shifted + 0.5 * math.log(2 * math.pi) + 1 / (12 * shifted)
-            - 1 / (360 * F.pow(shifted, F.lit(3))) + 1 / (1260 * F.pow(shifted, F.lit(5))) - F.log(product))
+    return ((shifted - 0.5) * log(shifted) - shifted + 0.5 * math.log(2 * math.pi) + 1 / (12 * shifted)
+            - 1 / (360 * shifted ** 3) + 1 / (1260 * shifted ** 5) - log(product))
 
 
-def decisions(strings: DataFrame, *columns: str) -> DataFrame:
-    """The eight decisions that code the last byte of each ``key``: context, node (1 to 255) and bit."""
-    last = F.col("key").bitwiseAND(F.lit(255))
-    steps = [F.struct((F.shiftright(last, 8 - level) + (1 << level)).cast("int").alias("node"),
-                      F.shiftright(last, 7 - level).bitwiseAND(F.lit(1)).cast("int").alias("bit")) for level in range(8)]
-    return (strings.select(*columns, F.shiftright("key", 8).alias("context"), F.explode(F.array(*steps)).alias("step"))
-            .select(*columns, "context", "step.node", "step.bit"))
+def code_length(zeros, ones, log: Callable):
+    """Log probability that the Krichevsky-Trofimov estimator gives to so many zeros and ones."""
+    return log_gamma(zeros + 0.5, log) + log_gamma(ones + 0.5, log) - log_gamma(zeros + ones + 1.0, log) - math.log(math.pi)
+
+
+class Nodes(NamedTuple):
+    """Contexts of one length with a decision each. ``at`` tells where each row of the next longer contexts went."""
+
+    codes: np.ndarray
+    at: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    weight: np.ndarray
+    coded: np.ndarray
+
+
+def long_contexts(keys: np.ndarray, times: np.ndarray, level: int) -> list[Nodes]:
+    """Nodes of the decision after ``level`` bits of the last byte, from ``DEPTH`` bytes of context to ``SHARED``.
+
+    A code is the context followed by those bits.
+    """
+    bit = (keys >> np.uint64(7 - level)) & np.uint64(1)
+    codes, zeros, ones, coded = keys >> np.uint64(8 - level), np.where(bit, 0, times), np.where(bit, times, 0), None
+    found = []
+    for depth in range(DEPTH, SHARED - 1, -1):
+        codes, at = np.unique(codes & np.uint64((1 << 8 * depth + level) - 1), return_inverse=True)
+        zeros, ones = np.bincount(at, zeros), np.bincount(at, ones)
+        alone = code_length(zeros, ones, np.log)
+        if depth == DEPTH:
+            weight, coded = np.ones(len(codes)), alone
+        else:
+            both = np.logaddexp(alone, np.bincount(at, coded))
+            weight, coded = np.exp(alone - both), both - math.log(2)
+        found.append(Nodes(codes, at, zeros, ones, weight, coded))
+    return found
+
+
+def slice_contexts(strings: pd.DataFrame) -> pd.DataFrame:
+    """Nodes with ``SHARED`` bytes of context, from all strings that end in these contexts."""
+    keys, times = strings["key"].to_numpy().view(np.uint64), strings["times"].to_numpy()
+    rows = []
+    for level in range(8):
+        nodes = long_contexts(keys, times, level)[-1]
+        rows.append(pd.DataFrame({"context": (nodes.codes >> np.uint64(level)).view(np.int64),
+                                  "node": (nodes.codes & np.uint64((1 << level) - 1)).astype(np.int32) + (1 << level),
+                                  "zeros": nodes.zeros.astype(np.int64), "ones": nodes.ones.astype(np.int64),
+                                  "weight": nodes.weight, "coded": nodes.coded}))
+    return pd.concat(rows)
+
+
+def slice_chances(strings: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+    """key and log10 probability of its last byte, given what the contexts up to ``SHARED`` bytes have mixed."""
+    keys, times = strings["key"].to_numpy().view(np.uint64), strings["times"].to_numpy()
+    chance = np.zeros(len(keys))
+    for level in range(8):
+        *longer, nodes = long_contexts(keys, times, level)
+        own = shared[(shared["node"].to_numpy() >> level) == 1]
+        codes = (own["context"].to_numpy() << level) + own["node"].to_numpy() - (1 << level)
+        order = np.argsort(codes)
+        order = order[np.searchsorted(codes[order], nodes.codes.view(np.int64))]
+        mixed, left, final = (own[name].to_numpy()[order] for name in ("mixed", "left", "final"))
+        at = nodes.at
+        for nodes in reversed(longer):
+            mixed, left, final = mixed[at], left[at], final[at]
+            one = (nodes.ones + 0.5) / (nodes.zeros + nodes.ones + 1)
+            final = np.where(nodes.zeros + nodes.ones > 0, mixed + left * one, final)
+            mixed, left, at = mixed + left * nodes.weight * one, left * (1 - nodes.weight), nodes.at
+        bit = (keys >> np.uint64(7 - level)) & np.uint64(1)
+        chance += np.log10(np.where(bit, final[at], 1 - final[at]))
+    return pd.DataFrame({"key": strings["key"], "chance": chance})
 
 
 def probabilities(strings: DataFrame) -> DataFrame:
     """key and log10 probability of the last byte of each string after the bytes before it.
 
-    ``strings`` has each string once (key) and how often the training texts hold it (times, may be 0).
+    ``strings`` has each string once (key) and how often the training texts hold it (times, may be 0). Strings whose
+    last ``SHARED`` bytes of context agree meet in one slice, which works out all longer contexts; there are at most 2^24 of
+    them for a context, whatever the size of the corpus. Only the shorter contexts are tables of their own.
     """
+    slices = strings.count() // SLICE_STRINGS + 1
+    suffix = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    dealt = strings.select("key", "times", F.pmod(F.xxhash64(suffix), F.lit(slices)).alias("slice"))
     n = F.col("zeros") + F.col("ones")
-    alone = log_gamma(F.col("zeros") + 0.5) + log_gamma(F.col("ones") + 0.5) - log_gamma(n + 1.0) - math.log(math.pi)
+    alone = code_length(F.col("zeros"), F.col("ones"), F.log)
     both = F.greatest("alone", "below") + F.log1p(F.exp(-F.abs(F.col("alone") - F.col("below"))))
-    # from the longest contexts to none: how well a context codes its bytes, alone and with its longer ones
-    longest = (decisions(strings, "times").groupBy("context", "node")
-               .agg(F.sum(F.when(F.col("bit") == 0, F.col("times")).otherwise(0)).alias("zeros"),
-                    F.sum(F.when(F.col("bit") == 1, F.col("times")).otherwise(0)).alias("ones")))
-    depths = [keep(longest.withColumn("weight", F.lit(1.0)).withColumn("coded", alone), "contexts")]
-    for depth in range(DEPTH - 1, -1, -1):
+    # from the longer contexts to none: how well a context codes its bytes, alone and with its longer ones
+    depths = [keep(dealt.groupBy("slice").applyInPandas(slice_contexts, CONTEXTS), "contexts")]
+    for depth in range(SHARED - 1, -1, -1):
         shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1))
         summed = (depths[-1].groupBy(shorter.alias("context"), "node")
                   .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("coded").alias("below")))
@@ -119,47 +188,79 @@ def probabilities(strings: DataFrame) -> DataFrame:
     # and back: each context adds its estimate by its weight; the longest one that was seen takes what is left
     one = (F.col("ones") + 0.5) / (n + 1)
     mixed, left, weight = F.col("mixed"), F.col("left"), F.col("weight")
-    above = depths.pop().withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0), "final": one})
-    for depth in range(DEPTH):
-        passed = above.select(F.col("context").alias("shorter"), F.col("node").alias("same"), (mixed + left * weight * one).alias("mixed"),
-                              (left * (1 - weight)).alias("left"), F.col("final").alias("before"))
+    passed = [(mixed + left * weight * one).alias("mixed"), (left * (1 - weight)).alias("left"), "final"]
+    above = depths.pop().withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0), "final": one}).select("context", "node", *passed)
+    for depth in range(SHARED):
+        before = above.withColumnsRenamed({"context": "shorter", "node": "same", "final": "before"})
         own = depths.pop()
-        above = (own.join(passed, (own["context"].bitwiseAND(F.lit((1 << 8 * depth) - 1)) == passed["shorter"]) & (own["node"] == passed["same"]))
-                 .withColumn("final", F.when(n > 0, mixed + left * one).otherwise(F.col("before"))).drop("shorter", "same", "before"))
-    final = above.select("context", "node", "final")
-    return (decisions(strings, "key").join(final, ["context", "node"]).groupBy("key")
-            .agg(F.sum(F.log10(F.when(F.col("bit") == 1, F.col("final")).otherwise(1 - F.col("final")))).alias("chance")))
+        above = (own.join(before, (own["context"].bitwiseAND(F.lit((1 << 8 * depth) - 1)) == before["shorter"]) & (own["node"] == before["same"]))
+                 .withColumn("final", F.when(n > 0, mixed + left * one).otherwise(F.col("before"))).select("context", "node", *passed))
+    shared = above.withColumn("slice", F.pmod(F.xxhash64("context"), F.lit(slices)))
+    return dealt.groupBy("slice").cogroup(shared.groupBy("slice")).applyInPandas(slice_chances, "key bigint, chance double")
+
+
+class Places:
+    """Finds byte strings in a sorted list without sorting them, by a table of hashed places."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = keys
+        self.shift = np.uint64(62 - len(keys).bit_length())
+        self.table = np.zeros(1 << 64 - int(self.shift), dtype=np.int32)
+        self.table[self._slots(keys)] = np.arange(len(keys))
+
+    def _slots(self, codes: np.ndarray) -> np.ndarray:
+        return (codes * np.uint64(0x9E3779B97F4A7C15)) >> self.shift
 
+    def find(self, codes: np.ndarray) -> np.ndarray:
+        """Place of each code; any place for a code that is not in the list."""
+        places = self.table[self._slots(codes)]
+        missed = np.flatnonzero(self.keys[places] != codes)
+        places[missed] = np.minimum(np.searchsorted(self.keys, codes[missed]), len(self.keys) - 1)
+        return places
 
-def block_codes(block) -> tuple[np.ndarray, ...]:
-    """Row numbers of a block's texts; its distinct byte strings; string and text number of each byte."""
+
+def block_codes(block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row numbers of a block's texts; string and text number of each byte."""
     ids, sizes = (np.frombuffer(column, dtype=np.int64) for column in (block.ids, block.sizes))
     raw = zstandard.decompress(block.texts) if block.n_bytes else b""
     data, bounds = flat([raw[end - size:end] for end, size in zip(np.cumsum(sizes).tolist(), sizes.tolist())], GAP)
-    codes, text = byte_codes(lower_ascii(data), bounds)
-    return ids, *np.unique(codes, return_inverse=True), text
+    return ids, *byte_codes(lower_ascii(data), bounds)
+
+
+def summed(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sum of their times."""
+    keys, at = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(at, times, len(keys)).astype(np.int64)
 
 
 def part_strings(blocks: pd.DataFrame) -> pd.DataFrame:
     """Distinct byte strings of a part and how often its training texts (odd row numbers) hold them."""
-    found = []
+    keys, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    new, waiting, places = [], 0, None
     for i, block in enumerate(blocks.itertuples(), start=1):
-        ids, keys, at, text = block_codes(block)
-        found.append((keys, np.bincount(at, (ids & 1)[text], len(keys)).astype(np.int64)))
-        if i % MERGED_BLOCKS == 0 or i == len(blocks):
-            keys, at = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-            found = [(keys, np.bincount(at, np.concatenate([f[1] for f in found]), len(keys)).astype(np.int64))]
-    return pd.DataFrame({"part": blocks["part"].iloc[0], "key": found[0][0].view(np.int64), "times": found[0][1]})
+        ids, codes, text = block_codes(block)
+        training = (ids & 1)[text]
+        if places is not None:
+            at = places.find(codes)
+            known = keys[at] == codes
+            times += np.bincount(at[known], training[known], len(keys)).astype(np.int64)
+            codes, training = codes[~known], training[~known]
+        new.append(summed(codes, training))
+        waiting += len(new[-1][0])
+        if waiting > len(keys) // 4 or i == len(blocks):
+            keys, times = summed(np.concatenate([keys, *[n[0] for n in new]]), np.concatenate([times, *[n[1] for n in new]]))
+            new, waiting, places = [], 0, Places(keys)
+    return pd.DataFrame({"part": blocks["part"].iloc[0], "key": keys.view(np.int64), "times": times})
 
 
 def part_scores(blocks: pd.DataFrame, chances: pd.DataFrame) -> pd.DataFrame:
     """Log probability of each text of a part."""
     order = np.argsort(chances["key"].to_numpy())
-    known, logs = chances["key"].to_numpy()[order].view(np.uint64), chances["chance"].to_numpy()[order]
+    places, logs = Places(chances["key"].to_numpy()[order].view(np.uint64)), chances["chance"].to_numpy()[order]
     rows = [pd.DataFrame({"row": np.zeros(0, np.int64), "score": np.zeros(0)})]
     for block in blocks.itertuples():
-        ids, keys, at, text = block_codes(block)
-        rows.append(pd.DataFrame({"row": ids, "score": np.bincount(text, logs[np.searchsorted(known, keys)][at], len(ids))}))
+        ids, codes, text = block_codes(block)
+        rows.append(pd.DataFrame({"row": ids, "score": np.bincount(text, logs[places.find(codes)], len(ids))}))
     return pd.concat(rows)
 
 
