@@ -61,3 +61,16 @@ TEXT = "привет 漢字 é"
 def test_wide_and_multi_byte_encodings(spark, content, encoding, text):
     row = decode_columns(spark.createDataFrame([(content,)], "content binary")).first()
     assert (row.encoding, row.text) == (encoding, text)
+
+
+def test_stretches_between_ascii_are_decoded_as_the_whole(spark):
+    head = '<?xml version="1.0" encoding="%s"?>'
+    texts = {name: head % name + text for name, text in (
+        ("GB18030", '<a b="привет1">漢9A字 é€😀%41+~</a>'), ("Big5", '<a b="漢字">功能A許+%</a>'), ("EUC-KR", '<a>한국어 "한"</a>'), ("EUC-JP", "<a>日本語ｱ</a>"))}
+    rows = spark.createDataFrame([(name, bytearray(text.encode(name))) for name, text in texts.items()], "name string, content binary")
+    assert {row.name: row.text for row in decode_columns(rows).collect()} == texts
+
+
+def test_utf_16_is_decoded_without_escaping_it(spark):
+    plan = decode_columns(spark.createDataFrame([(b"",)], "content binary"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "UTF-16LE" in plan and "UTF-16BE" in plan
