@@ -232,3 +232,21 @@ def test_streams_of_both_jobs_never_share_a_batch_id(spark):
     rows = warehouse.commits().where("job != 'delivered'").select("job", "batch_id").collect()
     assert {r.job for r in rows} == {"order_responses", "status_reports"}
     assert len({r.batch_id for r in rows}) == len(rows)
+
+
+def test_a_micro_batch_is_read_once_and_an_empty_one_makes_no_run(spark, data_dir, scratch_dir):
+    t = Tables(spark, data_dir)
+    warehouse = Warehouse(spark, scratch_dir)
+    stream = streams.JobStream(OrderResponseJob(spark, warehouse), Q.order_inputs(t), "orders")
+    stream.process_batch(t.response_files.limit(0), 0)
+    assert warehouse.history().isEmpty()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    stream.process_batch(t.response_files.mapInArrow(counted, t.response_files.schema), 1)
+    assert read.value == t.response_files.count()
+    assert warehouse.committed("outcomes").count() > 0
