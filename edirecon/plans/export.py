@@ -14,6 +14,7 @@ and a partition value per report costs a directory and a writer set-up each.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pandas as pd
@@ -24,7 +25,7 @@ from edirecon.config import Texts
 from edirecon.functions.values import utc_text
 from edirecon.operators.order_responses import status_report_rows
 from edirecon.operators.status_reports import classify_report_files, first_item_rows
-from edirecon.sources.files import open_location, qualified
+from edirecon.sources.files import SCHEME_RE, list_files, open_location, qualified, read_files
 
 
 def with_report_file(rows: DataFrame) -> DataFrame:
@@ -70,23 +71,24 @@ def render_documents(rows: DataFrame) -> DataFrame:
 def _file_writer(folder: str):
     """Per task: write each row's XML text as ``folder/<report_file>``.
 
-    A file is written under a hidden temporary name and then moved into place,
+    A file is written in a hidden folder of the task and then moved into place,
     so a reader never sees a partial file and a retried task rewrites the same
-    file with the same bytes.
+    file with the same bytes. New files in a folder of their own don't wait for those of other tasks.
     """
     def write(batches):
         fs, base = open_location(folder)
-        fs.create_dir(base, recursive=True)
+        drafts = f"{base}/.{uuid.uuid4().hex}"
+        fs.create_dir(drafts, recursive=True)
         for pdf in batches:
             sizes = []
             for name, text in zip(pdf["report_file"], pdf["xml"]):
                 data = text.encode("utf-8")
-                temporary = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
-                with fs.open_output_stream(temporary) as out:
+                with fs.open_output_stream(f"{drafts}/{name}") as out:
                     out.write(data)
-                fs.move(temporary, f"{base}/{name}")
+                fs.move(f"{drafts}/{name}", f"{base}/{name}")
                 sizes.append(len(data))
             yield pd.DataFrame({"report_file": pdf["report_file"], "bytes": sizes})
+        fs.delete_dir(drafts)
     return write
 
 
@@ -101,13 +103,15 @@ def read_report_files(spark, folder: str) -> DataFrame:
     """Read files written by :func:`write_report_files` as raw report rows.
 
     Columns as the raw tables: file_name (the report name), path,
-    modification_time, length, content.
+    modification_time, length, content. The files are listed and read by tasks, many
+    in each, so the driver keeps no list of them.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xml").load(folder)
+    place = re.match(SCHEME_RE, qualified(spark, folder))[0] + "/"
+    files = list_files(spark, [folder]).where(F.col("path").endswith(".xml"))
+    tasks = spark.sparkContext.defaultParallelism * TASKS_PER_CORE
     name = F.regexp_extract(F.col("path"), r"([^/]+)\z", 1)
-    return files.select(name.alias("file_name"), F.col("path"),
-                        F.col("modificationTime").alias("modification_time"),
-                        F.col("length"), F.col("content"))
+    return read_files(files.repartition(tasks, "path"), place).select(
+        name.alias("file_name"), "path", "modification_time", "length", "content")
 
 
 def export_reports(spark, order_routes: DataFrame, folder: str, texts: Texts = Texts()) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from edirecon.config import Folders
 from edirecon.plans import archive as A
+from edirecon.plans import export
 from edirecon.plans.warehouse import Warehouse
 from edirecon.sources import files
 from edirecon.streaming.landing import Landing
@@ -130,3 +131,14 @@ def test_a_listed_file_that_changes_before_it_is_read_lands_in_its_new_version(s
     os.rename(root + "/in/gone.xml", root + "/gone.xml")
     landing.run()
     assert [bytes(row.content) for row in landing.landed().collect()] == [b"two"]
+
+
+def test_exported_reports_are_read_back_without_a_list_on_the_driver(spark, scratch_dir):
+    columns = "path string, modification_time timestamp, message_id string, doc_id string, source_file string, result string, description string, error_text string"
+    rows = export.with_report_file(spark.createDataFrame([(f"/in/{i}", DAY, f"m{i}", "d", "f", "ok", "é & <", None) for i in range(50)], columns))
+    export.write_report_files(rows, scratch_dir + "/out")
+    written = tree(scratch_dir + "/out")
+    read = export.read_report_files(spark, scratch_dir + "/out")
+    assert read.inputFiles() == []
+    assert {row.file_name: bytes(row.content) for row in read.collect()} == {os.path.basename(path): content for path, content in written.items()}
+    assert len(written) == 50 and len(os.listdir(scratch_dir + "/out")) == 50
