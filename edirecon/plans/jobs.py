@@ -178,6 +178,7 @@ class ImportJob:
             if self.commit(plan):
                 self.deliver(inputs.folders)
                 return plan
+            options["incremental"] = True  # most files are handled now and need no second parsing
 
     def deliver(self, folders: Folders) -> None:
         """Do what a committed run still owes outside the warehouse; safe to repeat."""

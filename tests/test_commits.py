@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import spark_rows
 from edirecon import queries as Q
+from edirecon.plans.jobs import StatusReportJob
 from edirecon.plans.warehouse import Warehouse
 from edirecon.sources.tables import Tables
 
@@ -36,6 +37,27 @@ def test_a_run_that_was_overtaken_starts_again_with_what_is_left(spark, sf001, s
     assert spark_rows(again) == spark_rows(first.where(F.upper("outcome") == F.col("outcome")))
 
 
+def test_an_overtaken_run_parses_no_handled_file_again(spark, sf001, scratch_dir):
+    t = Tables(spark, sf001)
+    inputs = replace(Q.report_inputs(t), ledger=None)
+    read = []
+
+    class Overtaken(StatusReportJob):
+        def files(self, inputs):
+            read.append(inputs.raw.count())
+            return super().files(inputs)
+
+        def commit(self, plan):
+            if len(read) == 1:  # another run is faster
+                StatusReportJob(spark, self.warehouse).run(inputs)
+            return super().commit(plan)
+
+    job = Overtaken(spark, Warehouse(spark, scratch_dir))
+    outcomes = job.run(inputs).outcomes
+    assert outcomes.where(F.upper("outcome") != F.col("outcome")).isEmpty()
+    assert len(read) == 2 and read[1] < read[0] / 4
+
+
 def test_retry_reads_only_files_that_can_match_and_leaves_the_same_rows(spark, sf001, scratch_dir):
     t = Tables(spark, sf001)
     inputs = Q.order_inputs(t)
