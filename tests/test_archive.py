@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from edirecon.config import Folders
 from edirecon.plans import archive as A
@@ -142,3 +143,14 @@ def test_exported_reports_are_read_back_without_a_list_on_the_driver(spark, scra
     assert read.inputFiles() == []
     assert {row.file_name: bytes(row.content) for row in read.collect()} == {os.path.basename(path): content for path, content in written.items()}
     assert len(written) == 50 and len(os.listdir(scratch_dir + "/out")) == 50
+
+
+def test_files_of_one_folder_are_looked_up_by_many_tasks(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "inbox")
+    os.makedirs(os.path.join(folder, "sub"))
+    for n in range(50):
+        with open(os.path.join(folder, f"f{n}.xml"), "wb") as out:
+            out.write(b"x" * n)
+    listed = files.list_files(spark, [folder, os.path.join(scratch_dir, "absent")])
+    assert {(row.path, row.length) for row in listed.collect()} == {(f"{folder}/f{n}.xml", n) for n in range(50)}
+    assert listed.select(F.spark_partition_id()).distinct().count() > 2
