@@ -250,3 +250,13 @@ def test_a_micro_batch_is_read_once_and_an_empty_one_makes_no_run(spark, data_di
     stream.process_batch(t.response_files.mapInArrow(counted, t.response_files.schema), 1)
     assert read.value == t.response_files.count()
     assert warehouse.committed("outcomes").count() > 0
+
+
+def test_a_stream_passes_its_versions_once(spark, data_dir, scratch_dir):
+    t = Tables(spark, data_dir)
+    warehouse = Warehouse(spark, scratch_dir)
+    before = spark.conf.get(streams.EMPTY_BATCHES)
+    stream = streams.JobStream(OrderResponseJob(spark, warehouse), Q.order_inputs(t), "orders")
+    streams.run_to_end(stream.start(streams.raw_stream(spark, f"{data_dir}/response_files.parquet"), warehouse.path("_checkpoints/orders")))
+    assert len(os.listdir(warehouse.path("_batches"))) == 1  # no second batch that only forgets old versions
+    assert spark.conf.get(streams.EMPTY_BATCHES) == before
