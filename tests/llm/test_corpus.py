@@ -165,6 +165,19 @@ def test_token_counts_equal_the_library_on_whole_texts(spark):
     assert got == {i: (len(t.encode()), len(library.encode(t, add_special_tokens=False))) for i, t in enumerate(texts)} | {900: (0, 0)}
 
 
+def test_words_that_differ_in_case_are_encoded_once():
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counter = token_counts.TokenCounter(path)
+    assert len(set(counter.counts([b"Unlikelyword unlikelyword", b"UNLIKELYWORD unlikelyWord"]))) == 1
+    assert len(counter.pieces.known) == 1
+    texts = ["<|ENDOFTEXT|> Fin", "A<|EndOfText|>b <|endoftext|>", "It'S 'LL É È", "</W> a</w>b </w>"]
+    assert counter.counts([t.encode() for t in texts]) == [len(Tokenizer.from_file(path).encode(t, add_special_tokens=False)) for t in texts]
+
+
 def test_benchmark_overlap(spark, docs, texts, monkeypatch):
     long = texts[max(texts, key=lambda d: len(texts[d]) if len(texts[d]) < 900 else 0)].split()
     items = [(11, " ".join(long[5:30])), (2, "Lantern, MEADOW! north"), (30, " ".join(long[2:13])), (4, None), (5, ""), (6, "été")]
