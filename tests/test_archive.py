@@ -154,3 +154,15 @@ def test_files_of_one_folder_are_looked_up_by_many_tasks(spark, scratch_dir):
     listed = files.list_files(spark, [folder, os.path.join(scratch_dir, "absent")])
     assert {(row.path, row.length) for row in listed.collect()} == {(f"{folder}/f{n}.xml", n) for n in range(50)}
     assert listed.select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_contents_of_listed_files_are_not_sent_to_every_executor(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "joined")
+    os.makedirs(folder)
+    for name in "abc":
+        with open(os.path.join(folder, name), "w") as file:
+            file.write(name)
+    wanted = spark.createDataFrame([(os.path.join(folder, name),) for name in "abcd"], "path string")
+    joined = wanted.join(files.read_files(files.list_files(spark, [folder]), ""), "path", "left")
+    assert sorted(bytes(row.content or b"") for row in joined.collect()) == [b"", b"a", b"b", b"c"]
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
